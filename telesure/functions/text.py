@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from telesure.functions.rules import col
 
@@ -65,12 +66,12 @@ def _half_up(values: pd.Series, places: int) -> pd.Series:
     return values.map(one).astype(object)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed2(values: pd.Series) -> pd.Series:
     return _half_up(values, 2)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fixed3(values: pd.Series) -> pd.Series:
     return _half_up(values, 3)
 
