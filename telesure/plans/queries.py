@@ -392,3 +392,142 @@ def persona_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return keys.key_inventory(load(spark, folder, "key_grants"), ACCESS_AS_OF)
+
+
+# -- uploads, stores and file layouts ------------------------------------------------------
+
+
+def telemetry_upload_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the upload lines once into a classified table; write the quarantine
+    (invalid lines verbatim) and per-file line counts beside it; return the valid events."""
+    from telesure.sources import uploads
+
+    work = new_work_path(spark, "upload_load")
+    uploads.classify(load(spark, folder, "telemetry_lines")).write.mode("overwrite").parquet(
+        f"{work}/classified"
+    )
+    classified = spark.read.parquet(f"{work}/classified")
+    uploads.quarantine(classified).write.mode("overwrite").parquet(f"{work}/quarantine")
+    uploads.line_counts(classified).write.mode("overwrite").parquet(f"{work}/line_counts")
+    return uploads.valid_events(classified)
+
+
+def upload_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.sources import uploads
+
+    return uploads.upload_file_report(load(spark, folder, "telemetry_lines"))
+
+
+def upload_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid uploaded events of a folder, one row per EventID (earliest received line)."""
+    from telesure.sources import uploads
+
+    classified = uploads.classify(load(spark, folder, "telemetry_lines"))
+    return uploads.earliest_per_event(uploads.valid_lines(classified))
+
+
+def telemetry_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Load telemetry into a store, merge the valid uploads into it (insert-only)
+    and return the merged table."""
+    from telesure.plans import store
+
+    path = new_work_path(spark, "telemetry_store")
+    store.init_store(load(spark, folder, "telemetry"), path)
+    store.merge_events(spark, path, upload_batch(spark, folder), "uploads")
+    return store.read_store(spark, path)
+
+
+def vehicle_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of telemetry, then upserted with the valid uploads; returns the
+    current statistics per vehicle."""
+    from telesure.plans import store
+
+    work = new_work_path(spark, "stats_upsert")
+    events, stats = f"{work}/events", f"{work}/stats"
+    store.init_store(load(spark, folder, "telemetry"), events)
+    store.init_stats(spark, events, stats)
+    store.upsert_stats(spark, events, stats, upload_batch(spark, folder), "uploads")
+    return store.read_stats(spark, stats)
+
+
+def telemetry_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry written as the simulator's tab-separated text; returns the data lines."""
+    from telesure.sources import delimited
+
+    path = new_work_path(spark, "telemetry_tsv")
+    delimited.write_telemetry_tsv(load(spark, folder, "telemetry"), path)
+    return delimited.read_telemetry_tsv_lines(spark, path)
+
+
+def telemetry_store_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated telemetry partitioned by day and sorted by vehicle; read back."""
+    from telesure.sources import parquet_io
+
+    path = new_work_path(spark, "telemetry_by_day")
+    parquet_io.write_telemetry_store(load(spark, folder, "telemetry"), path)
+    return spark.read.parquet(path).select(
+        "EventID", "JourneyID", "AutoID", "engine_speed", "vehicle_speed", "road_speed_limit",
+        "transmission_gear_position", "beam_status", "latitude", "longitude", "timastamp", "day",
+    )
+
+
+# Layout used by the Parquet round trip: gzip, 1 MiB row groups, 64 KiB pages, no dictionary.
+ROUNDTRIP_LAYOUT = {"codec": "gzip", "row_group_bytes": 1 << 20, "page_bytes": 64 << 10, "dictionary": False}
+
+
+def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry written with a chosen layout, clustered by vehicle, and read back."""
+    from telesure.sources import parquet_io
+
+    path = new_work_path(spark, "telemetry_layout")
+    parquet_io.write_parquet(
+        load(spark, folder, "telemetry"), path, sort_by=["AutoID", "EventID"], **ROUNDTRIP_LAYOUT
+    )
+    return parquet_io.read_parquet(spark, path)
+
+
+# Example of caller SQL over the three views: fast events per client above a bound speed.
+FAST_EVENTS_PER_CLIENT = """
+SELECT p.PersonID, count(*) AS n_fast_events, count(DISTINCT t.AutoID) AS n_vehicles
+FROM telemetry t
+JOIN (SELECT DISTINCT AutoID, OwnerID FROM vehicles) v ON t.AutoID = v.AutoID
+JOIN (SELECT DISTINCT PersonID FROM people) p ON p.PersonID = v.OwnerID
+WHERE t.vehicle_speed > :min_speed
+GROUP BY p.PersonID
+"""
+
+
+def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import views
+
+    people, vehicles, telemetry = _tables(spark, folder, "people", "vehicles", "telemetry")
+    return views.sql_over_views(
+        spark, people, vehicles, telemetry, FAST_EVENTS_PER_CLIENT, {"min_speed": 100}
+    )
+
+
+# -- encrypted tables ----------------------------------------------------------------------
+
+
+def encrypted_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.encrypted_fleet_report(spark, folder)
+
+
+def encrypt_table(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.encrypt_table(spark, folder)
+
+
+def encrypt_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.encrypt_columns(spark, folder)
+
+
+def check_access(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.check_access_job(spark, folder, ACCESS_AS_OF)

@@ -83,6 +83,13 @@ def valid_events(classified: DataFrame) -> DataFrame:
     )
 
 
+def valid_lines(classified: DataFrame) -> DataFrame:
+    """Valid lines with their arrival details (file name, line number, received_at)."""
+    return classified.where(F.col("kind") == "valid").select(
+        "file_name", "line_no", "received_at", *TELEMETRY_COLUMNS
+    )
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Invalid lines, verbatim, with their file name and line number."""
     return classified.where(F.col("kind") == "invalid").select("file_name", "line_no", "line")
