@@ -73,9 +73,10 @@ def new_events(
     batch: DataFrame,
     *,
     service: crypto.KeyService | None = None,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Rows of ``batch`` (one per EventID, telemetry columns) not yet in the store."""
-    rows = batch.select(*TELEMETRY_COLUMNS, F.to_date("timastamp").alias("day"))
+    """Rows of ``batch`` (one per EventID) not yet in the store."""
+    rows = batch.select(*(columns or TELEMETRY_COLUMNS), F.to_date("timastamp").alias("day"))
     if not _exists(spark, path):
         return rows
     days = [r["day"] for r in rows.select("day").distinct().collect()]
@@ -93,12 +94,14 @@ def merge_events(
     *,
     service: crypto.KeyService | None = None,
     key_id: int | None = None,
+    columns: list[str] | None = None,
 ) -> None:
     """Insert the batch's events that are not stored yet (idempotent per batch).
 
-    ``batch`` holds one row per EventID with the telemetry columns.
+    ``batch`` holds one row per EventID with the telemetry columns (and any
+    extra ``columns`` to keep, such as ``received_at``).
     """
-    fresh = new_events(spark, path, batch, service=service).withColumn(
+    fresh = new_events(spark, path, batch, service=service, columns=columns).withColumn(
         "ingest_batch", F.lit(batch_id)
     )
     _write(fresh.sortWithinPartitions("day", "AutoID", "EventID"), path, service, key_id)
