@@ -306,7 +306,7 @@ def audit_files(spark: SparkSession, folder: str, service: KeyService | None = N
     """
     listing = spark.read.format("binaryFile").load(folder).select("path", "length")
     kinds = listing.select("path").mapInPandas(_footer_kinds, _FOOTER_SCHEMA)
-    reader = spark.read.option("ignoreCorruptFiles", "true")
+    reader = spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true")
     if service is not None:
         ensure_key_client(spark)
         reader = reader.options(**service.read_options())
