@@ -422,7 +422,7 @@ def upload_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The valid uploaded events of a folder, one row per EventID (earliest received line)."""
     from telesure.sources import uploads
 
-    classified = uploads.classify(load(spark, folder, "telemetry_lines"))
+    classified = uploads.classify_once(load(spark, folder, "telemetry_lines"))
     return uploads.earliest_per_event(uploads.valid_lines(classified))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telesure.schemas import TELEMETRY, TELEMETRY_COLUMNS
+from telesure.session import checkpoint_root
 
 N_FIELDS = len(TELEMETRY_COLUMNS)
 HEADER_FIRST_FIELD = "EventID"
@@ -76,6 +77,17 @@ def classify(lines: DataFrame) -> DataFrame:
     )
 
 
+def classify_once(lines: DataFrame) -> DataFrame:
+    """The classification, materialised as a reliable checkpoint.
+
+    Filters on ``kind`` are otherwise pushed below the parsing projection,
+    which inlines the whole parse into the filter and evaluates it twice;
+    reading ``kind`` back from stored data avoids that for every consumer.
+    """
+    checkpoint_root(lines.sparkSession)
+    return classify(lines).checkpoint(eager=True)
+
+
 def valid_events(classified: DataFrame) -> DataFrame:
     """Valid upload lines as telemetry rows with their file name and line number."""
     return classified.where(F.col("kind") == "valid").select(
@@ -121,7 +133,7 @@ def upload_file_report(lines: DataFrame) -> DataFrame:
     A valid line repeats when its EventID occurs in a valid line of a file
     received earlier (smaller ``received_at``, or equal and smaller name).
     """
-    classified = classify(lines)
+    classified = classify_once(lines)
     k = F.col("kind")
     per_file = classified.groupBy("file_name").agg(
         F.max("received_at").alias("received_at"),
