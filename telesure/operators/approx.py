@@ -28,7 +28,7 @@ def approx_journey_counts(telemetry: DataFrame, rsd: float = DISTINCT_RSD) -> Da
 
 def approx_speed_quantiles(telemetry: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th percentile of speed per vehicle (copies once)."""
-    events = distinct_events(telemetry).where(F.col(R.SPEED).isNotNull())
+    events = distinct_events(telemetry, ["AutoID", R.SPEED]).where(F.col(R.SPEED).isNotNull())
     q = F.percentile_approx(R.SPEED, [0.5, 0.95], accuracy)
     agg = events.groupBy("AutoID").agg(F.count("*").alias("n"), q.alias("q"))
     return agg.select(

@@ -7,7 +7,10 @@
   other columns, nulls last, by code point) represents the client.
 
 All reductions are hash aggregations: they combine map-side before the
-shuffle, so a hot key never ships all its rows to one task.
+shuffle, so a hot key never ships all its rows to one task.  Because copies
+are exact, "one row per key" is a ``distinct`` over just the columns a
+caller needs: the columns are pruned at the scan and string columns travel
+as hash keys instead of forcing a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -18,14 +21,22 @@ from pyspark.sql import functions as F
 from telesure.schemas import PEOPLE_COLUMNS
 
 
-def distinct_events(telemetry: DataFrame) -> DataFrame:
-    """Telemetry with each ``EventID`` once (copies are identical rows)."""
-    return telemetry.dropDuplicates(["EventID"])
+def distinct_events(telemetry: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Telemetry with each ``EventID`` once (copies are identical rows),
+    restricted to ``columns`` (``EventID`` is always kept)."""
+    cols = columns or telemetry.columns
+    if "EventID" not in cols:
+        cols = ["EventID", *cols]
+    return telemetry.select(*cols).distinct()
 
 
-def distinct_vehicles(vehicles: DataFrame) -> DataFrame:
-    """Vehicle registry with each ``AutoID`` once."""
-    return vehicles.dropDuplicates(["AutoID"])
+def distinct_vehicles(vehicles: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Vehicle registry with each ``AutoID`` once, restricted to ``columns``
+    (``AutoID`` is always kept)."""
+    cols = columns or vehicles.columns
+    if "AutoID" not in cols:
+        cols = ["AutoID", *cols]
+    return vehicles.select(*cols).distinct()
 
 
 def _null_last_key(c: str):

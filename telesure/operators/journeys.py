@@ -19,7 +19,7 @@ JOURNEY = ["AutoID", "JourneyID"]
 
 def journey_summary(telemetry: DataFrame) -> DataFrame:
     """Per journey: start, end, events, nominal duration (10 s per event) and km."""
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, [*JOURNEY, "timastamp", R.SPEED])
     agg = events.groupBy(*JOURNEY).agg(
         F.min("timastamp").alias("start_ts"),
         F.max("timastamp").alias("end_ts"),
@@ -71,7 +71,7 @@ def journey_risk(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WID
 
 def daily_distance(telemetry: DataFrame) -> DataFrame:
     """Events and km per vehicle and local calendar day."""
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, ["AutoID", "timastamp", R.SPEED])
     return events.groupBy("AutoID", F.to_date("timastamp").alias("day")).agg(
         F.count("*").alias("n_events"), F.sum(R.distance_km()).alias("distance_km")
     )
@@ -82,7 +82,7 @@ def hourly_driving_profile(telemetry: DataFrame) -> DataFrame:
 
     The share window runs over the aggregated table (at most 24 rows per vehicle).
     """
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, ["AutoID", "timastamp"])
     per_hour = events.groupBy("AutoID", F.hour("timastamp").alias("hour")).agg(
         F.count("*").alias("n_events")
     )
@@ -92,7 +92,7 @@ def hourly_driving_profile(telemetry: DataFrame) -> DataFrame:
 
 def limit_exposure(telemetry: DataFrame) -> DataFrame:
     """Per vehicle and speed limit: events, km and the share of events above the limit."""
-    events = distinct_events(telemetry).where(F.col(R.LIMIT).isNotNull())
+    events = distinct_events(telemetry, ["AutoID", R.SPEED, R.LIMIT]).where(F.col(R.LIMIT).isNotNull())
     agg = events.groupBy("AutoID", R.LIMIT).agg(
         F.count("*").alias("n_events"),
         F.sum(R.distance_km()).alias("distance_km"),

@@ -32,7 +32,9 @@ def _ratio() -> Column:
 
 def mean_ratios(telemetry: DataFrame) -> DataFrame:
     """Per vehicle, the mean speed-to-limit ratio over events with both known and limit > 0."""
-    agg = distinct_events(telemetry).groupBy("AutoID").agg(F.avg(_ratio()).alias("mean_ratio"))
+    agg = distinct_events(telemetry, ["AutoID", R.SPEED, R.LIMIT]).groupBy("AutoID").agg(
+        F.avg(_ratio()).alias("mean_ratio")
+    )
     return agg.where(F.col("mean_ratio").isNotNull())
 
 
@@ -107,7 +109,7 @@ FEATURES = [
 
 def persona_features(telemetry: DataFrame) -> DataFrame:
     """Per vehicle: ratio mean and quantiles, and the share of events in each persona band."""
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, ["AutoID", R.SPEED, R.LIMIT])
     q = F.percentile_approx(_ratio(), [0.1, 0.5, 0.9], 1000)
     agg = events.groupBy("AutoID").agg(
         F.count("*").alias("n_events"),

@@ -139,7 +139,7 @@ def validate_telemetry(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLO
 
 def gear_usage_matrix(telemetry: DataFrame) -> DataFrame:
     """Events per (recommended gear, used gear), with the share within the recommended gear."""
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, [R.SPEED, R.GEAR])
     counts = events.groupBy(
         R.recommended_gear().alias("recommended_gear"), F.col(R.GEAR).alias("transmission_gear_position")
     ).agg(F.count("*").alias("n_events"))
@@ -164,7 +164,7 @@ def in_band(lo: float, hi: float) -> Column:
 
 def driver_profile(telemetry: DataFrame) -> DataFrame:
     """Per vehicle, the share of events inside each persona's speed band and the best fit."""
-    events = distinct_events(telemetry)
+    events = distinct_events(telemetry, ["AutoID", R.SPEED, R.LIMIT])
     agg = events.groupBy("AutoID").agg(
         F.count("*").alias("n"),
         *[F.sum(in_band(lo, hi).cast("long")).alias(p) for p, (lo, hi) in PERSONA_BANDS.items()],

@@ -35,7 +35,7 @@ def client_vehicles(vehicles: DataFrame, person_id: int) -> DataFrame:
 
 def vehicles_with_owner(vehicles: DataFrame, people: DataFrame) -> DataFrame:
     """Each registered vehicle with its owner's name (smallest non-null FullName of the PersonID)."""
-    registry = distinct_vehicles(vehicles).select("AutoID", "OwnerID")
+    registry = distinct_vehicles(vehicles, ["AutoID", "OwnerID"])
     owners = owner_names(people)
     out = registry.join(owners, registry["OwnerID"] == owners["PersonID"], "left")
     return out.select("AutoID", "OwnerID", "owner_name")
@@ -66,7 +66,7 @@ def clients_without_vehicles(people: DataFrame, vehicles: DataFrame) -> DataFram
 
 def orphan_vehicles(vehicles: DataFrame, people: DataFrame) -> DataFrame:
     """Vehicles whose owner is null ('no_owner') or not a registered client ('unknown_owner')."""
-    registry = distinct_vehicles(vehicles).select("AutoID", "OwnerID")
+    registry = distinct_vehicles(vehicles, ["AutoID", "OwnerID"])
     clients = people.select(F.col("PersonID").alias("OwnerID")).distinct()
     unknown = registry.where(F.col("OwnerID").isNotNull()).join(clients, "OwnerID", "left_anti")
     no_owner = registry.where(F.col("OwnerID").isNull())

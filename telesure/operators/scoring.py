@@ -90,7 +90,7 @@ def driving_stats(
     keys = list(keys)
     terms = _event_terms(headlights)
     if headlights is None:
-        events = distinct_events(telemetry)
+        events = distinct_events(telemetry, [*keys, R.SPEED, R.LIMIT, R.GEAR, R.TS])
         agg = events.groupBy(*keys).agg(*[F.sum(e).alias(n) for n, e in terms.items()])
         return _finish(agg, keys, None)
     counted = S.count_runs(

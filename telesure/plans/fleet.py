@@ -44,7 +44,7 @@ def fleet_report(
         scoring.driving_stats(telemetry, headlights=headlights, block_width=block_width), t
     )
     metrics = STANDARD_COLUMNS if t.late_night else BASIC_COLUMNS
-    registry = distinct_vehicles(vehicles).select("AutoID", "Make", "Model", "Year", "OwnerID")
+    registry = distinct_vehicles(vehicles, ["AutoID", "Make", "Model", "Year", "OwnerID"])
     owners = owner_names(people)
     report = registry.join(stats.select("AutoID", *metrics), "AutoID", "left").join(
         owners, registry["OwnerID"] == owners["PersonID"], "left"
@@ -85,7 +85,7 @@ def vehicles_with_stats(
 ) -> DataFrame:
     """Every registered vehicle with its statistics; null statistics without events."""
     stats = scoring.vehicle_stats(telemetry, block_width=block_width)
-    registry = distinct_vehicles(vehicles).select("AutoID")
+    registry = distinct_vehicles(vehicles, ["AutoID"])
     out = registry.join(stats, "AutoID", "left")
     return out.select(
         "AutoID",
@@ -99,7 +99,7 @@ def vehicles_with_stats(
 
 def _registered_stats(vehicles: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Statistics of registered vehicles that have events (inner join)."""
-    registry = distinct_vehicles(vehicles).select("AutoID")
+    registry = distinct_vehicles(vehicles, ["AutoID"])
     return registry.join(scoring.driving_stats(telemetry), "AutoID", "inner")
 
 
@@ -141,7 +141,7 @@ def fleet_average_premium(vehicles: DataFrame, telemetry: DataFrame) -> DataFram
 def owner_portfolio(people: DataFrame, vehicles: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per client: vehicles owned, vehicles driving, total and mean standard premium."""
     clients = people.select("PersonID").distinct()
-    registry = distinct_vehicles(vehicles).select("AutoID", "OwnerID")
+    registry = distinct_vehicles(vehicles, ["AutoID", "OwnerID"])
     priced = scoring.with_premium(scoring.driving_stats(telemetry), R.STANDARD)
     owned = registry.join(priced.select("AutoID", "premium"), "AutoID", "left")
     per_owner = owned.groupBy("OwnerID").agg(
@@ -162,7 +162,7 @@ def owner_portfolio(people: DataFrame, vehicles: DataFrame, telemetry: DataFrame
 
 def premium_by_make(vehicles: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Standard premium summary per make over registered vehicles that drive."""
-    registry = distinct_vehicles(vehicles).select("AutoID", "Make")
+    registry = distinct_vehicles(vehicles, ["AutoID", "Make"])
     priced = scoring.with_premium(scoring.driving_stats(telemetry), R.STANDARD)
     joined = registry.join(priced.select("AutoID", "premium"), "AutoID", "inner")
     return joined.groupBy("Make").agg(
@@ -180,7 +180,7 @@ def active_prefix(
 
     The cut-off is a scalar subquery: one value, whatever the fleet size.
     """
-    registry = distinct_vehicles(vehicles).select("AutoID")
+    registry = distinct_vehicles(vehicles, ["AutoID"])
     idle = registry.join(active_ids(telemetry), "AutoID", "left_anti")
     cutoff = idle.agg(F.min("AutoID")).scalar()
     kept = registry.where(cutoff.isNull() | (F.col("AutoID") < cutoff))

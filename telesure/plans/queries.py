@@ -59,7 +59,7 @@ def repeated_or_smallest_person(people: DataFrame) -> int:
 def busiest_registered_owner(people: DataFrame, vehicles: DataFrame) -> int:
     """The registered client owning the most distinct vehicles (smallest id on ties)."""
     clients = people.select(F.col("PersonID").alias("OwnerID")).distinct()
-    owned = distinct_vehicles(vehicles).join(clients, "OwnerID", "left_semi")
+    owned = distinct_vehicles(vehicles, ["AutoID", "OwnerID"]).join(clients, "OwnerID", "left_semi")
     row = owned.groupBy("OwnerID").count().orderBy(F.desc("count"), "OwnerID").first()
     if row is None:
         raise ValueError("no registered client owns a vehicle")
