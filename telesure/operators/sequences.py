@@ -16,8 +16,12 @@ finally renumbered with those prefix counts and merged with a hash
 aggregate.  Only the block table (one row per group and block) is ever
 ordered per whole group.
 
-Rows that repeat the order key inside a group are copies and count once:
-they are dropped inside the first window, with no extra shuffle.
+Rows that repeat the order key inside a group are copies and count once.
+They are first collapsed by a ``distinct`` whose partial aggregation runs
+map-side, so even a group of copies holding a third of all rows never
+reaches one task whole; callers whose input is already free of copies can
+skip that shuffle (``distinct_input=True``).  Any copy left is dropped
+inside the window.
 """
 
 from __future__ import annotations
@@ -57,6 +61,7 @@ def annotate(
     block_width: int,
     carry: Sequence[str] = (),
     extras: dict[str, Column] | None = None,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Per-element run bookkeeping inside each (group, block).
 
@@ -73,6 +78,8 @@ def annotate(
         *[e.alias(n) for n, e in extras.items()],
         F.floor(F.col(order) / F.lit(block_width)).cast("long").alias("_blk"),
     )
+    if not distinct_input:
+        base = base.distinct()
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev_order = F.lag(order).over(w)
     step = base.select(
@@ -134,6 +141,7 @@ def count_runs(
     *,
     sums: dict[str, Column] | None = None,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Per group: ``n_runs`` (maximal runs of equal state whose state passes
     ``keep``), ``n_elements`` (distinct order keys) and the total of each
@@ -141,7 +149,7 @@ def count_runs(
     """
     sums = dict(sums or {})
     sums["n_elements"] = F.lit(1).cast("long")
-    ann = annotate(df, keys, order, state, keep, block_width, extras=sums)
+    ann = annotate(df, keys, order, state, keep, block_width, extras=sums, distinct_input=distinct_input)
     blocks = block_table(ann, keys, keep, list(sums))
     return blocks.groupBy(*keys).agg(
         F.sum("_real_kept").cast("long").alias("n_runs"),
@@ -159,6 +167,7 @@ def list_runs(
     sums: dict[str, Column] | None = None,
     carry: Sequence[str] = (),
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """One row per maximal run of equal ``state`` within each group, taken in
     ``order`` order; with ``keep``, only runs whose state passes it.
@@ -170,7 +179,9 @@ def list_runs(
     sums = dict(sums or {})
     sums["n_elements"] = F.lit(1).cast("long")
     carry = [c for c in carry if c != order and c not in keys]
-    ann = annotate(df, keys, order, state, keep, block_width, carry=carry, extras=sums)
+    ann = annotate(
+        df, keys, order, state, keep, block_width, carry=carry, extras=sums, distinct_input=distinct_input
+    )
     blocks = block_table(ann, keys, keep).select(
         *keys, "_blk", "_cont", "_first_state", "_segs_before", "_kept_before"
     )
@@ -233,6 +244,7 @@ def with_previous(
     columns: Sequence[str],
     *,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Each distinct element with the values of its predecessor in ``order``
     within its group: ``prev_<column>`` for each column, and ``has_prev``.
@@ -248,6 +260,8 @@ def with_previous(
         *cols,
         F.floor(F.col(order) / F.lit(block_width)).cast("long").alias("_blk"),
     )
+    if not distinct_input:
+        base = base.distinct()
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev_order = F.lag(order).over(w)
     local = base.select(

@@ -189,7 +189,9 @@ def start_headlight_runs(
             fresh = fresh.join(stored, "EventID", "left_anti")
         fresh.write.mode("append").partitionBy("bucket").parquet(flags)
         touched = spark.read.parquet(flags).where(F.col("bucket").isin(buckets))
-        listed = S.list_runs(touched, ["AutoID"], "EventID", F.col("violation"), S.KEEP_TRUE)
+        listed = S.list_runs(
+            touched, ["AutoID"], "EventID", F.col("violation"), S.KEEP_TRUE, distinct_input=True
+        )
         out = listed.select(
             "AutoID",
             "run_no",
