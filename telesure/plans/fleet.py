@@ -9,7 +9,7 @@ broadcast or sort-merge joins from measured sizes (adaptive execution).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telesure.functions import rules as R
@@ -61,6 +61,17 @@ def fleet_report(
     )
 
 
+def read_input(spark: SparkSession, path: str, table: str, input_format: str = "parquet") -> DataFrame:
+    """One of the three core tables, as Parquet or as tab-separated text with a header."""
+    if input_format == "parquet":
+        return spark.read.parquet(path)
+    if input_format == "tsv":
+        from telesure.sources import delimited
+
+        return delimited.read_tsv_typed(spark, path, table)
+    raise ValueError(f"input_format must be parquet or tsv, got {input_format!r}")
+
+
 def run_fleet_report(
     spark: SparkSession,
     people_path: str,
@@ -68,12 +79,14 @@ def run_fleet_report(
     telemetry_path: str,
     output_path: str,
     tariff: str = "standard",
+    input_format: str = "parquet",
 ) -> DataFrame:
-    """Job entry point: read the three tables, write the report as Parquet, return it."""
+    """Job entry point: read the three tables (Parquet or TSV), write the report
+    as Parquet, return it."""
     report = fleet_report(
-        spark.read.parquet(people_path),
-        spark.read.parquet(vehicles_path),
-        spark.read.parquet(telemetry_path),
+        read_input(spark, people_path, "people", input_format),
+        read_input(spark, vehicles_path, "vehicles", input_format),
+        read_input(spark, telemetry_path, "telemetry", input_format),
         tariff,
     )
     report.write.mode("overwrite").parquet(output_path)
@@ -248,3 +261,24 @@ def render_report(people: DataFrame, vehicles: DataFrame, telemetry: DataFrame)
     """Printable standard-tariff report text per registered vehicle."""
     report = fleet_report(people, vehicles, telemetry, "standard")
     return report.select("AutoID", text.report_text().alias("report_text"))
+
+
+def riskiest_vehicles(
+    vehicles: DataFrame, telemetry: DataFrame, k: int = 10, tariff: str | R.Tariff = "standard"
+) -> DataFrame:
+    """The ``k`` registered vehicles with the highest premium (ties by AutoID), ranked.
+
+    A distributed top-k: each task keeps its own best ``k`` before the final merge.
+    """
+    stats = scoring.with_premium(_registered_stats(vehicles, telemetry), tariff)
+    top = stats.orderBy(F.desc("premium"), "AutoID").limit(k)
+    ranked = top.select(
+        F.row_number().over(Window.orderBy(F.desc("premium"), "AutoID")).alias("rank"),
+        "AutoID",
+        "n_events",
+        "speeding_pct",
+        "wrong_gear_pct",
+        "late_night_pct",
+        "premium",
+    )
+    return ranked

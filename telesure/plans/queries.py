@@ -297,6 +297,12 @@ def tariff_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.tariff_comparison(vehicles, telemetry)
 
 
+def riskiest_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten registered vehicles with the highest standard premium."""
+    vehicles, telemetry = _tables(spark, folder, "vehicles", "telemetry")
+    return fleet.riskiest_vehicles(vehicles, telemetry, 10)
+
+
 def premium_by_make(spark: SparkSession, folder: str) -> DataFrame:
     vehicles, telemetry = _tables(spark, folder, "vehicles", "telemetry")
     return fleet.premium_by_make(vehicles, telemetry)
@@ -450,6 +456,18 @@ def vehicle_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_stats(spark, stats)
 
 
+def premium_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard premium per vehicle before and after merging the valid uploads."""
+    from telesure.plans import store
+
+    work = new_work_path(spark, "premium_change")
+    events, stats = f"{work}/events", f"{work}/stats"
+    store.init_store(load(spark, folder, "telemetry"), events)
+    store.init_stats(spark, events, stats)
+    store.upsert_stats(spark, events, stats, upload_batch(spark, folder), "uploads")
+    return store.premium_change(spark, stats, "uploads")
+
+
 def telemetry_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry written as the simulator's tab-separated text; returns the data lines."""
     from telesure.sources import delimited

@@ -183,3 +183,35 @@ def compact_stats(spark: SparkSession, stats: str, target: str) -> None:
     folded.withColumn("ingest_batch", F.lit("compacted")).write.mode("overwrite").partitionBy(
         "ingest_batch"
     ).parquet(target)
+
+
+def premium_change(spark: SparkSession, stats: str, batch_id: str, tariff="standard") -> DataFrame:
+    """Per vehicle touched by a batch: premium before it and after it.
+
+    Before = increments of every other batch; after = all increments.  Only
+    vehicles with increments in ``batch_id`` are listed; ``premium_before``
+    is null for a vehicle first seen in that batch.
+    """
+    inc = spark.read.parquet(stats)
+    touched = inc.where(F.col("ingest_batch") == F.lit(batch_id)).select("AutoID").distinct()
+    mine = inc.join(touched, "AutoID", "left_semi")
+    before = finish_stats(
+        mine.where(F.col("ingest_batch") != F.lit(batch_id))
+        .groupBy("AutoID")
+        .agg(*[F.sum(c).alias(c) for c in COMPONENTS])
+    )
+    after = finish_stats(mine.groupBy("AutoID").agg(*[F.sum(c).alias(c) for c in COMPONENTS]))
+    t = R.tariff(tariff)
+    out = after.select("AutoID", t.premium().alias("premium_after"), "n_events").join(
+        before.select("AutoID", t.premium().alias("premium_before"), F.col("n_events").alias("n_before")),
+        "AutoID",
+        "left",
+    )
+    return out.select(
+        "AutoID",
+        F.coalesce("n_before", F.lit(0)).cast("long").alias("n_events_before"),
+        F.col("n_events").alias("n_events_after"),
+        "premium_before",
+        "premium_after",
+        (F.col("premium_after") - F.col("premium_before")).alias("change"),
+    )
