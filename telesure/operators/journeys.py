@@ -17,8 +17,8 @@ from telesure.operators.dedup import distinct_events
 JOURNEY = ["AutoID", "JourneyID"]
 
 
-def journey_summary(telemetry: DataFrame) -> DataFrame:
-    """Per journey: start, end, events, nominal duration (10 s per event) and km."""
+def journey_summary(telemetry: DataFrame, interval_s: int = R.SAMPLE_INTERVAL_S) -> DataFrame:
+    """Per journey: start, end, events, nominal duration (``interval_s`` per event) and km."""
     events = distinct_events(telemetry, [*JOURNEY, "timastamp", R.SPEED])
     agg = events.groupBy(*JOURNEY).agg(
         F.min("timastamp").alias("start_ts"),
@@ -31,7 +31,7 @@ def journey_summary(telemetry: DataFrame) -> DataFrame:
         "start_ts",
         "end_ts",
         "n_events",
-        (F.col("n_events") * F.lit(R.SAMPLE_INTERVAL_S)).cast("long").alias("duration_s"),
+        (F.col("n_events") * F.lit(interval_s)).cast("long").alias("duration_s"),
         "distance_km",
     )
 

@@ -12,6 +12,8 @@ by more than 100 millionths) and ``beam_off`` (the beam goes from 1 to 0).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,27 @@ def _micro(c: str) -> Column:
     return F.round(F.col(c) * F.lit(1_000_000.0)).cast("long")
 
 
-def rule_flags(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WIDTH) -> DataFrame:
+@dataclass(frozen=True)
+class Bounds:
+    """Allowed values of the telemetry rules."""
+
+    gears: tuple[int, int] = GEARS
+    limits: tuple[int, int, int] = LIMITS
+    beams: tuple[int, ...] = BEAMS
+    coords: tuple[float, float] = COORDS
+    step_s: int = STEP_S
+    max_coord_step_micro: int = MAX_COORD_STEP_MICRO
+
+
+DEFAULT_BOUNDS = Bounds()
+
+
+def rule_flags(
+    telemetry: DataFrame,
+    bounds: Bounds = DEFAULT_BOUNDS,
+    *,
+    block_width: int = S.DEFAULT_BLOCK_WIDTH,
+) -> DataFrame:
     """One row per distinct event with a boolean column per per-event rule."""
     events = S.with_previous(
         telemetry,
@@ -67,7 +89,7 @@ def rule_flags(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WIDTH
         MEASUREMENTS + ["timastamp"],
         block_width=block_width,
     )
-    lo_l, hi_l, step_l = LIMITS
+    lo_l, hi_l, step_l = bounds.limits
     limit = F.col(R.LIMIT)
     step_us = F.expr("timestampdiff(MICROSECOND, prev_timastamp, timastamp)")
     coords_known = (
@@ -76,19 +98,20 @@ def rule_flags(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WIDTH
         & F.col("prev_latitude").isNotNull()
         & F.col("prev_longitude").isNotNull()
     )
-    moved = (F.abs(_micro("latitude") - _micro("prev_latitude")) > MAX_COORD_STEP_MICRO) | (
-        F.abs(_micro("longitude") - _micro("prev_longitude")) > MAX_COORD_STEP_MICRO
+    max_step = bounds.max_coord_step_micro
+    moved = (F.abs(_micro("latitude") - _micro("prev_latitude")) > max_step) | (
+        F.abs(_micro("longitude") - _micro("prev_longitude")) > max_step
     )
     flags = {
-        "gear_range": _outside(R.GEAR, *GEARS),
+        "gear_range": _outside(R.GEAR, *bounds.gears),
         "limit_rule": F.coalesce(
             (limit < lo_l) | (limit > hi_l) | (limit % step_l != 0), F.lit(False)
         ),
-        "beam_range": F.coalesce(~F.col(R.BEAM).isin(*BEAMS), F.lit(False)),
-        "coord_range": _outside("latitude", *COORDS) | _outside("longitude", *COORDS),
+        "beam_range": F.coalesce(~F.col(R.BEAM).isin(*bounds.beams), F.lit(False)),
+        "coord_range": _outside("latitude", *bounds.coords) | _outside("longitude", *bounds.coords),
         "missing_value": F.greatest(*[F.col(c).isNull() for c in MEASUREMENTS]),
         "time_step": F.coalesce(
-            F.col("has_prev") & (step_us != F.lit(STEP_S * 1_000_000)), F.lit(False)
+            F.col("has_prev") & (step_us != F.lit(bounds.step_s * 1_000_000)), F.lit(False)
         ),
         "coord_step": F.coalesce(F.col("has_prev") & coords_known & moved, F.lit(False)),
         "beam_off": F.coalesce(
@@ -108,10 +131,10 @@ def _duplicates(telemetry: DataFrame) -> DataFrame:
 
 
 def telemetry_violation_rows(
-    telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WIDTH
+    telemetry: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, *, block_width: int = S.DEFAULT_BLOCK_WIDTH
 ) -> DataFrame:
     """Quarantine list: one row per (EventID, rule) broken."""
-    flags = rule_flags(telemetry, block_width=block_width)
+    flags = rule_flags(telemetry, bounds, block_width=block_width)
     per_event = [r for r in RULES if r != "duplicate_event_id"]
     stacked = flags.select(
         "EventID",
@@ -126,9 +149,11 @@ def telemetry_violation_rows(
     return stacked.select("EventID", "rule", "AutoID").unionByName(dups)
 
 
-def validate_telemetry(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WIDTH) -> DataFrame:
+def validate_telemetry(
+    telemetry: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, *, block_width: int = S.DEFAULT_BLOCK_WIDTH
+) -> DataFrame:
     """Violation count per rule, all nine rules always present."""
-    flags = rule_flags(telemetry, block_width=block_width)
+    flags = rule_flags(telemetry, bounds, block_width=block_width)
     per_event = [r for r in RULES if r != "duplicate_event_id"]
     counts = flags.agg(*[F.sum(F.col(r).cast("long")).alias(r) for r in per_event])
     n_dups = telemetry.agg(F.count("*") - F.count_distinct("EventID")).scalar()

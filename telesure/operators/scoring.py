@@ -131,9 +131,14 @@ def late_night_pct(telemetry: DataFrame) -> DataFrame:
 
 
 def headlight_delay(
-    telemetry: DataFrame, mode: str = "intended", *, block_width: int = S.DEFAULT_BLOCK_WIDTH
+    telemetry: DataFrame,
+    mode: str = "intended",
+    interval_s: float = R.SAMPLE_INTERVAL_S,
+    *,
+    block_width: int = S.DEFAULT_BLOCK_WIDTH,
 ) -> DataFrame:
-    """Mean seconds per run of headlight violations (``mode``: intended or literal)."""
+    """Mean seconds per run of headlight violations (``mode``: intended or
+    literal), each event standing for ``interval_s`` seconds."""
     counted = S.count_runs(
         telemetry,
         list(VEHICLE),
@@ -147,7 +152,7 @@ def headlight_delay(
         "AutoID",
         F.when(
             F.col("n_runs") > 0,
-            F.lit(float(R.SAMPLE_INTERVAL_S)) * (F.col("n_violations") / F.col("n_runs")),
+            F.lit(float(interval_s)) * (F.col("n_violations") / F.col("n_runs")),
         )
         .otherwise(F.lit(0.0))
         .alias("headlight_delay_s"),

@@ -212,10 +212,12 @@ def client_drilldown(
     person_id: int,
     n: int | None = None,
     *,
+    tariff: str | R.Tariff = "standard",
     block_width: int = S.DEFAULT_BLOCK_WIDTH,
 ) -> DataFrame:
     """A client's profile, their vehicles numbered from 1 by AutoID, and the
-    standard-tariff statistics of the chosen vehicle (all vehicles when ``n`` is None).
+    statistics and premium (standard tariff by default) of the chosen vehicle
+    (all vehicles when ``n`` is None).
 
     The client filter reaches the people and vehicles scans; the
     telemetry scan is reduced to the chosen vehicles by a semi join against
@@ -237,7 +239,7 @@ def client_drilldown(
         owned = owned.where(F.col("vehicle_no") == F.lit(n))
     chosen = owned.select("OwnerID", "AutoID", "vehicle_no")
     events = telemetry.join(chosen.select("AutoID"), "AutoID", "left_semi")
-    stats = scoring.with_premium(scoring.driving_stats(events), R.STANDARD)
+    stats = scoring.with_premium(scoring.driving_stats(events), tariff)
     out = profile.join(chosen, profile["PersonID"] == chosen["OwnerID"], "inner").join(
         stats, "AutoID", "left"
     )

@@ -23,13 +23,22 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+WRITER_VERSIONS = {"v1": "PARQUET_1_0", "v2": "PARQUET_2_0"}
+SUMMARY_LEVELS = ("ALL", "COMMON_ONLY", "NONE")
+
+
 def layout_options(
     codec: str = "snappy",
     row_group_bytes: int | None = None,
     page_bytes: int | None = None,
     dictionary: bool | None = None,
+    writer_version: str | None = None,
+    max_padding_bytes: int | None = None,
+    summary_files: str | None = None,
 ) -> dict[str, str]:
-    """Writer options for a Parquet layout."""
+    """Writer options for a Parquet layout: codec, row-group and page sizes,
+    dictionary encoding, format version (``v1``/``v2``), row-group padding
+    and summary files (``ALL``, ``COMMON_ONLY``, ``NONE``)."""
     if codec not in CODECS:
         raise ValueError(f"codec must be one of {CODECS}, got {codec!r}")
     opts = {"compression": "none" if codec == "uncompressed" else codec}
@@ -39,6 +48,14 @@ def layout_options(
         opts["parquet.page.size"] = str(int(page_bytes))
     if dictionary is not None:
         opts["parquet.enable.dictionary"] = "true" if dictionary else "false"
+    if writer_version is not None:
+        opts["parquet.writer.version"] = WRITER_VERSIONS[writer_version]
+    if max_padding_bytes is not None:
+        opts["parquet.writer.max-padding"] = str(int(max_padding_bytes))
+    if summary_files is not None:
+        if summary_files not in SUMMARY_LEVELS:
+            raise ValueError(f"summary_files must be one of {SUMMARY_LEVELS}")
+        opts["parquet.summary.metadata.level"] = summary_files
     return opts
 
 
@@ -56,13 +73,18 @@ def write_parquet(
     row_group_bytes: int | None = None,
     page_bytes: int | None = None,
     dictionary: bool | None = None,
+    writer_version: str | None = None,
+    max_padding_bytes: int | None = None,
+    summary_files: str | None = None,
     sort_by: list[str] | None = None,
     mode: str = "overwrite",
     extra_options: dict[str, str] | None = None,
 ) -> None:
     """Write Parquet with a chosen layout, optionally clustered by ``sort_by``."""
     out = clustered(df, sort_by) if sort_by else df
-    opts = layout_options(codec, row_group_bytes, page_bytes, dictionary)
+    opts = layout_options(
+        codec, row_group_bytes, page_bytes, dictionary, writer_version, max_padding_bytes, summary_files
+    )
     opts.update(extra_options or {})
     out.write.mode(mode).options(**opts).parquet(path)
 
