@@ -27,16 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoint folder).  Only when neither is set is a local folder made
     and registered, which is what a local test session needs.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        # The setting cannot be changed in a running session; the context's
+        # checkpoint folder is, and later calls find it there.
         root = tempfile.mkdtemp(prefix="telesure-work-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
