@@ -100,9 +100,9 @@ def headlight_violation(mode: str = "intended", beam: Column | str = BEAM, ts: C
     """Headlight rule of the encrypted reports.
 
     ``intended``: driving at night with the beam off (beam 0).
-    ``literal``: the rule as the original code evaluates it -- its night test
-    is always true and it flags a non-zero beam, so any event with the
-    lights on counts.  A null beam never counts.
+    ``literal``: any event with a non-zero beam flag, at any hour -- the
+    rule as earlier encrypted reports computed it, kept so their figures can
+    be reproduced.  A null beam never counts.
     """
     if mode == "intended":
         return F.coalesce(night(ts) & (col(beam) == 0), F.lit(False))

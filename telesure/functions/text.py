@@ -1,7 +1,7 @@
 """Display labels and report text.
 
 Labels insert values as stored; a null value prints as ``null``, the way
-the original console menus print a missing value.
+the client and fleet menus print a missing value.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ from telesure.operators.dedup import distinct_vehicles, people_dedup as _people_
 from telesure.plans import fleet
 from telesure.session import load, new_work_path, table_path
 
-# Reference instant for grant validity in access reports.
+# Instant at which grants are checked in access reports.
 ACCESS_AS_OF = dt.datetime(2026, 6, 1, 0, 0, 0)
 
 
