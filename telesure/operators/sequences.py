@@ -157,36 +157,22 @@ def count_runs(
     )
 
 
-def list_runs(
-    df: DataFrame,
+def local_segments(
+    annotated: DataFrame,
     keys: Sequence[str],
     order: str,
-    state: Column,
-    keep: Keep | None = KEEP_TRUE,
     *,
-    sums: dict[str, Column] | None = None,
     carry: Sequence[str] = (),
-    block_width: int = DEFAULT_BLOCK_WIDTH,
-    distinct_input: bool = False,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per maximal run of equal ``state`` within each group, taken in
-    ``order`` order; with ``keep``, only runs whose state passes it.
+    """One row per run *within a block*: keys, ``_blk``, ``_seg``, ``_kseg``,
+    ``_state``, ``first_key``, ``last_key``, first ``carry`` values and ``sums``.
 
-    Columns: keys, ``run_no`` (1, 2, ... over the listed runs), ``state``,
-    ``first_key``, ``last_key``, ``n_elements``, each ``sums`` total and, for
-    each ``carry`` column, its value at the run's first element.
+    Segments are all a block contributes to the runs: they can be stored per
+    block and stitched later (:func:`stitch_segments`), so a change to one
+    block only needs that block's segments recomputed.
     """
-    sums = dict(sums or {})
-    sums["n_elements"] = F.lit(1).cast("long")
-    carry = [c for c in carry if c != order and c not in keys]
-    ann = annotate(
-        df, keys, order, state, keep, block_width, carry=carry, extras=sums, distinct_input=distinct_input
-    )
-    blocks = block_table(ann, keys, keep).select(
-        *keys, "_blk", "_cont", "_first_state", "_segs_before", "_kept_before"
-    )
-    listed = ann.where(keep.on("_state")) if keep is not None else ann
-    local = listed.groupBy(*keys, "_blk", "_seg").agg(
+    return annotated.groupBy(*keys, "_blk", "_seg").agg(
         F.first("_state").alias("_state"),
         F.max("_kseg").alias("_kseg"),
         F.min(order).alias("first_key"),
@@ -194,7 +180,23 @@ def list_runs(
         *[F.min_by(c, order).alias(c) for c in carry],
         *[F.sum(c).alias(c) for c in sums],
     )
-    joined = local.join(blocks, [*keys, "_blk"], "inner")
+
+
+def stitch_segments(
+    segments: DataFrame,
+    keys: Sequence[str],
+    keep: Keep | None = KEEP_TRUE,
+    *,
+    carry: Sequence[str] = (),
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Runs from per-block segments: numbers them across blocks and merges
+    segments that continue a run from the previous block."""
+    blocks = block_table(segments, keys, keep).select(
+        *keys, "_blk", "_cont", "_first_state", "_segs_before", "_kept_before"
+    )
+    listed = segments.where(keep.on("_state")) if keep is not None else segments
+    joined = listed.join(blocks, [*keys, "_blk"], "inner")
     if keep is not None:
         cont_first = F.col("_cont") & keep.on("_first_state")
         number = F.col("_kept_before") + F.col("_kseg") - cont_first.cast("int")
@@ -212,6 +214,35 @@ def list_runs(
     )
 
 
+def list_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    state: Column,
+    keep: Keep | None = KEEP_TRUE,
+    *,
+    sums: dict[str, Column] | None = None,
+    carry: Sequence[str] = (),
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+    distinct_input: bool = False,
+) -> DataFrame:
+    """One row per maximal run of equal ``state`` within each group, taken in
+    ``order`` order; with ``keep``, only runs whose state passes it.
+
+    Columns: keys, ``run_no`` (1, 2, ... over the listed runs), ``state``,
+    ``first_key``, ``last_key``, ``n_elements``, each ``sums`` total and, for
+    each ``carry`` column, its value at the run's first element.
+    """
+    sums = dict(sums or {})
+    sums["n_elements"] = F.lit(1).cast("long")
+    carry = [c for c in carry if c != order and c not in keys]
+    ann = annotate(
+        df, keys, order, state, keep, block_width, carry=carry, extras=sums, distinct_input=distinct_input
+    )
+    segments = local_segments(ann, keys, order, carry=carry, sums=list(sums))
+    return stitch_segments(segments, keys, keep, carry=carry, sums=list(sums))
+
+
 def number_distinct(
     df: DataFrame,
     keys: Sequence[str],

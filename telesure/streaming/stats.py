@@ -12,7 +12,8 @@
   watermark; windows are emitted once closed and later data is dropped, so
   state stays bounded.
 * :func:`start_headlight_runs` maintains headlight-violation runs ordered by
-  ``EventID`` while events arrive in any order (see its docstring).
+  ``EventID`` while events arrive in any order, rewriting only the EventID
+  blocks a micro-batch touches (see its docstring).
 
 Without a watermark the de-duplication state holds every ``EventID`` seen;
 for long-running streams use the RocksDB state store provider.
@@ -154,57 +155,59 @@ def start_watermarked_windows(lines: DataFrame, results: str, checkpoint: str) -
     )
 
 
-# Vehicle buckets of the headlight-run tables; a micro-batch rewrites only the buckets it touches.
-RUN_BUCKETS = 64
-
-
-def _bucket(c: str = "AutoID"):
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(RUN_BUCKETS)).cast("int")
-
-
 def start_headlight_runs(
-    telemetry: DataFrame, flags: str, runs: str, checkpoint: str, *, mode: str = "intended"
+    telemetry: DataFrame,
+    flags: str,
+    segments: str,
+    checkpoint: str,
+    *,
+    mode: str = "intended",
+    block_width: int = S.DEFAULT_BLOCK_WIDTH,
 ) -> StreamingQuery:
     """Headlight-violation runs per vehicle, events ordered by EventID, while
     events arrive in any order.
 
-    Each micro-batch inserts its events' violation flags into a flag table
-    (partitioned by vehicle bucket, copies dropped against the stored
-    flags of the touched buckets), then recomputes the runs of the touched
-    buckets with the block-wise run detection and overwrites just those
-    bucket partitions of the runs table.  A late event can split or join
-    runs; the runs table always reflects every event received so far.
+    State lives in two tables partitioned by EventID block: the violation
+    flag of every event received, and the run segments of each (vehicle,
+    block).  A micro-batch inserts its new flags (copies dropped against the
+    stored flags of the same blocks), recomputes the segments of just the
+    blocks it touched and overwrites those block partitions.  Readers stitch
+    the segments into runs (:func:`read_headlight_runs`), so a late event
+    that splits or joins runs is reflected without rescanning other blocks.
+    Recent uploads carry recent EventIDs, so a batch touches few blocks.
     """
+    blk = F.floor(F.col("EventID") / F.lit(block_width)).cast("long")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(
-            "AutoID", "EventID", R.headlight_violation(mode).alias("violation"), _bucket().alias("bucket")
+            "AutoID", "EventID", R.headlight_violation(mode).alias("violation"), blk.alias("blk")
         ).dropDuplicates(["EventID"])
-        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not buckets:
+        blocks = [r["blk"] for r in fresh.select("blk").distinct().collect()]
+        if not blocks:
             return
         if store._exists(spark, flags):
-            stored = spark.read.parquet(flags).where(F.col("bucket").isin(buckets)).select("EventID")
+            stored = spark.read.parquet(flags).where(F.col("blk").isin(blocks)).select("EventID")
             fresh = fresh.join(stored, "EventID", "left_anti")
-        fresh.write.mode("append").partitionBy("bucket").parquet(flags)
-        touched = spark.read.parquet(flags).where(F.col("bucket").isin(buckets))
-        listed = S.list_runs(
-            touched, ["AutoID"], "EventID", F.col("violation"), S.KEEP_TRUE, distinct_input=True
-        )
-        out = listed.select(
-            "AutoID",
-            "run_no",
-            F.col("first_key").alias("first_event_id"),
-            F.col("last_key").alias("last_event_id"),
-            F.col("n_elements").alias("n_events"),
-            _bucket().alias("bucket"),
+        fresh.write.mode("append").partitionBy("blk").parquet(flags)
+        touched = spark.read.parquet(flags).where(F.col("blk").isin(blocks))
+        annotated = S.annotate(
+            touched,
+            ["AutoID"],
+            "EventID",
+            F.col("violation"),
+            S.KEEP_TRUE,
+            block_width,
+            extras={"n_elements": F.lit(1).cast("long")},
+            distinct_input=True,
         )
+        segs = S.local_segments(annotated, ["AutoID"], "EventID", sums=["n_elements"])
         (
-            out.write.mode("overwrite")
+            segs.withColumn("blk", F.col("_blk"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(runs)
+            .partitionBy("blk")
+            .parquet(segments)
         )
 
     return (
@@ -215,7 +218,14 @@ def start_headlight_runs(
     )
 
 
-def read_headlight_runs(spark: SparkSession, runs: str) -> DataFrame:
-    return spark.read.parquet(runs).select(
-        "AutoID", "run_no", "first_event_id", "last_event_id", "n_events"
+def read_headlight_runs(spark: SparkSession, segments: str) -> DataFrame:
+    """Current runs, stitched from the stored per-block segments."""
+    seg = spark.read.parquet(segments).drop("blk")
+    runs = S.stitch_segments(seg, ["AutoID"], S.KEEP_TRUE, sums=["n_elements"])
+    return runs.select(
+        "AutoID",
+        "run_no",
+        F.col("first_key").alias("first_event_id"),
+        F.col("last_key").alias("last_event_id"),
+        F.col("n_elements").alias("n_events"),
     )

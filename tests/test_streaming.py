@@ -62,9 +62,11 @@ def test_headlight_runs_stream_equals_batch(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     for _ in _land_in_waves(spark, telemetry, f"{work}/landing", seed=5):
         src = spark.readStream.schema(schemas.TELEMETRY).option("maxFilesPerTrigger", 1).parquet(f"{work}/landing")
-        stats.start_headlight_runs(src, f"{work}/flags", f"{work}/runs", f"{work}/cp").awaitTermination()
+        stats.start_headlight_runs(
+            src, f"{work}/flags", f"{work}/segments", f"{work}/cp", block_width=37
+        ).awaitTermination()
     cols = ["AutoID", "run_no", "first_event_id", "last_event_id", "n_events"]
-    assert _sorted(stats.read_headlight_runs(spark, f"{work}/runs"), cols) == _sorted(
+    assert _sorted(stats.read_headlight_runs(spark, f"{work}/segments"), cols) == _sorted(
         scoring.headlight_runs(telemetry), cols
     )
 
