@@ -1,12 +1,16 @@
 """An append-friendly telemetry store with insert-only merges and incremental statistics.
 
 Layout: Parquet partitioned by event ``day`` and by ``ingest_batch`` (the
-batch that inserted the rows).  Both matter at scale:
-
-* A merge must not insert an ``EventID`` that is already stored.  A
-  re-sent event carries its original timestamp, so its copy can only sit in
-  the same day: the anti-join reads the ``EventID`` column of just the days
-  present in the batch (partition pruning), not the whole store.
+batch that inserted the rows), plus a hidden index of stored ``EventID``s
+partitioned by EventID block and batch (``_event_index`` inside the store
+folder, skipped by readers of the store).  Both matter at scale:
+
+* A merge must not insert an ``EventID`` that is already stored.  The
+  anti-join reads only the index blocks the batch's ids fall in (recent
+  uploads carry recent ids), not the store.  A batch's rows and index
+  entries are written by overwriting that batch's own partitions, and the
+  anti-join ignores the batch's own index entries, so re-running a batch --
+  also after a failure between the two writes -- gives the same table.
 * Per-vehicle statistics are kept as additive increments (counts and sums)
   per ingest batch.  An upsert adds one partition of increments for the
   vehicles in the batch; untouched vehicles are never rewritten.  The
@@ -65,25 +69,61 @@ def init_store(
     )
     _write(rows.repartitionByRange("day", "AutoID", "EventID").sortWithinPartitions("AutoID", "EventID"),
            path, service, key_id)
+    _write_index(telemetry.sparkSession, path, INITIAL_BATCH, service, key_id)
+
+
+# Width of the EventID blocks of the store's index.
+INDEX_BLOCK = 1 << 20
+
+
+def _index(path: str) -> str:
+    return f"{path.rstrip('/')}/_event_index"
+
+
+def _overwrite(df: DataFrame, path: str, parts: list[str], service, key_id) -> None:
+    writer = (
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+    )
+    if service is not None:
+        crypto.ensure_key_client(df.sparkSession)
+        writer = writer.options(**crypto.encryption_options(service, key_id))
+    writer.parquet(path)
+
+
+def _write_index(spark, path: str, batch_id: str, service, key_id) -> None:
+    """Index entries of one batch, taken from the store rows it wrote."""
+    rows = _read(spark, path, service).where(F.col("ingest_batch") == F.lit(batch_id))
+    ids = rows.select(
+        "EventID",
+        F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long").alias("blk"),
+        F.lit(batch_id).alias("ingest_batch"),
+    )
+    _overwrite(ids, _index(path), ["blk", "ingest_batch"], service, key_id)
 
 
 def new_events(
     spark: SparkSession,
     path: str,
     batch: DataFrame,
+    batch_id: str,
     *,
     service: crypto.KeyService | None = None,
     columns: list[str] | None = None,
 ) -> DataFrame:
-    """Rows of ``batch`` (one per EventID) not yet in the store."""
+    """Rows of ``batch`` (one per EventID) not stored by another batch."""
     rows = batch.select(*(columns or TELEMETRY_COLUMNS), F.to_date("timastamp").alias("day"))
-    if not _exists(spark, path):
+    if not _exists(spark, _index(path)):
         return rows
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if not days:
+    blk = F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long")
+    blocks = [r["b"] for r in rows.select(blk.alias("b")).distinct().collect()]
+    if not blocks:
         return rows.limit(0)
-    stored = _read(spark, path, service).where(F.col("day").isin(days)).select("EventID", "day")
-    return rows.join(stored, ["EventID", "day"], "left_anti")
+    known = (
+        _read(spark, _index(path), service)
+        .where(F.col("blk").isin(blocks) & (F.col("ingest_batch") != F.lit(batch_id)))
+        .select("EventID")
+    )
+    return rows.join(known, "EventID", "left_anti")
 
 
 def merge_events(
@@ -101,10 +141,13 @@ def merge_events(
     ``batch`` holds one row per EventID with the telemetry columns (and any
     extra ``columns`` to keep, such as ``received_at``).
     """
-    fresh = new_events(spark, path, batch, service=service, columns=columns).withColumn(
+    fresh = new_events(spark, path, batch, batch_id, service=service, columns=columns).withColumn(
         "ingest_batch", F.lit(batch_id)
     )
-    _write(fresh.sortWithinPartitions("day", "AutoID", "EventID"), path, service, key_id)
+    _overwrite(
+        fresh.sortWithinPartitions("day", "AutoID", "EventID"), path, ["day", "ingest_batch"], service, key_id
+    )
+    _write_index(spark, path, batch_id, service, key_id)
 
 
 def read_store(spark: SparkSession, path: str, service: crypto.KeyService | None = None) -> DataFrame:

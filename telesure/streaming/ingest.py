@@ -3,7 +3,7 @@
 Upload lines arrive as files in a landing folder and are read as a stream
 in arrival order.  Each micro-batch is parsed and validated
 (:mod:`telesure.sources.uploads`); invalid lines go to a quarantine folder
-and valid events are inserted into the telemetry store
+(encrypted too when the table is) and valid events are inserted into the telemetry store
 (:mod:`telesure.plans.store`) when their ``EventID`` is not stored yet, the
 earliest received line of the batch winning.
 
@@ -16,6 +16,8 @@ holds an earlier copy of an event already stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,20 +37,21 @@ def read_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def _batch_writer(table: str, quarantine: str, service, key_id):
+def _batch_writer(table: str, quarantine: str, service, key_id, stream_tag: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         classified = uploads.classify(batch).persist()
         try:
-            uploads.quarantine(classified).write.mode("overwrite").parquet(
-                f"{quarantine}/epoch={epoch_id}"
-            )
+            bad = uploads.quarantine(classified).write.mode("overwrite")
+            if service is not None:
+                bad = bad.options(**crypto.encryption_options(service, key_id))
+            bad.parquet(f"{quarantine}/epoch={epoch_id}")
             best = uploads.earliest_per_event(uploads.valid_lines(classified))
             store.merge_events(
                 spark,
                 table,
                 best,
-                f"epoch-{epoch_id}",
+                f"{stream_tag}-{epoch_id}",
                 service=service,
                 key_id=key_id,
                 columns=TABLE_COLUMNS,
@@ -72,9 +75,13 @@ def start_ingest(
     """Start the ingest; with ``service`` and ``key_id`` the table is written encrypted."""
     if service is not None:
         crypto.encryption_options(service, key_id)
-    writer = lines.writeStream.foreachBatch(_batch_writer(table, quarantine, service, key_id)).option(
-        "checkpointLocation", checkpoint
-    )
+        crypto.ensure_key_client(lines.sparkSession)
+    # Batch ids must not collide between streams writing the same table; a
+    # restarted stream keeps its checkpoint and so its ids.
+    tag = "s" + hashlib.sha1(checkpoint.encode()).hexdigest()[:10]
+    writer = lines.writeStream.foreachBatch(
+        _batch_writer(table, quarantine, service, key_id, tag)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -108,7 +108,8 @@ def test_ingest_with_restarts_equals_batch(spark):
     assert spark.read.parquet(f"{work}/q").count() == 7
     # a rerun of the whole landing folder from a fresh checkpoint adds nothing
     ingest.start_ingest(ingest.read_landing(spark, f"{work}/landing"), f"{work}/t", f"{work}/q2", f"{work}/cp2").awaitTermination()
-    assert ingest.read_ingested(spark, f"{work}/t").count() == got.count()
+    again = ingest.read_ingested(spark, f"{work}/t")
+    assert _sorted(again, cols) == _sorted(want, cols)
 
 
 def test_merge_and_upsert_are_idempotent(spark):
@@ -130,3 +131,36 @@ def test_merge_and_upsert_are_idempotent(spark):
     assert merged.count() == union.count() == merged.select("EventID").distinct().count()
     want = {r["AutoID"]: r["n_events"] for r in scoring.driving_stats(union).collect()}
     assert dict(first) == want
+
+
+def test_encrypted_ingest_writes_only_encrypted_files(spark):
+    import base64
+    import glob
+    import os
+
+    from telesure.sources import crypto
+
+    work = tempfile.mkdtemp(prefix="enc-ingest-")
+    # Made up for the test: a one-grant key store with random key material.
+    spark.createDataFrame(
+        [(1, 5, "tok", base64.b64encode(bytes(range(32))).decode(), dt.datetime(2025, 1, 1), None)],
+        "grant_id long, key_id long, token string, key_b64 string, granted_at timestamp_ntz, revoked_at timestamp_ntz",
+    ).write.parquet(f"{work}/keys")
+    service = crypto.KeyService(f"{work}/keys", "tok")
+    lines = _lines(spark)
+    lines.coalesce(1).write.parquet(f"{work}/landing")
+    ingest.start_ingest(
+        ingest.read_landing(spark, f"{work}/landing"), f"{work}/t", f"{work}/q", f"{work}/cp",
+        service=service, key_id=5,
+    ).awaitTermination()
+    written = [
+        f for f in glob.glob(f"{work}/t/**/*.parquet", recursive=True) + glob.glob(f"{work}/q/**/*.parquet", recursive=True)
+        if not os.path.basename(f).startswith(".")
+    ]
+    assert written
+    for f in written:
+        with open(f, "rb") as fh:
+            assert fh.read()[-4:] == b"PARE", f
+    want = uploads.earliest_per_event(uploads.valid_lines(uploads.classify(lines)))
+    got = ingest.read_ingested(spark, f"{work}/t", service)
+    assert _sorted(got, ingest.TABLE_COLUMNS) == _sorted(want, ingest.TABLE_COLUMNS)
