@@ -79,7 +79,10 @@ def annotate(
         F.floor(F.col(order) / F.lit(block_width)).cast("long").alias("_blk"),
     )
     if not distinct_input:
-        base = base.distinct()
+        # Copies share the key, so one row per (group, block, key) is a
+        # hash aggregate with fixed-width buffers, combined map-side.
+        payload = [c for c in base.columns if c not in (*keys, order, "_blk")]
+        base = base.groupBy(*keys, "_blk", order).agg(*[F.first(c).alias(c) for c in payload])
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev_order = F.lag(order).over(w)
     step = base.select(
@@ -239,7 +242,9 @@ def list_runs(
     ann = annotate(
         df, keys, order, state, keep, block_width, carry=carry, extras=sums, distinct_input=distinct_input
     )
-    segments = local_segments(ann, keys, order, carry=carry, sums=list(sums))
+    # The segments feed both the block table and the run rows; an exchange
+    # here lets both branches share one computation of the window.
+    segments = local_segments(ann, keys, order, carry=carry, sums=list(sums)).repartition(*keys, "_blk")
     return stitch_segments(segments, keys, keep, carry=carry, sums=list(sums))
 
 
@@ -292,7 +297,7 @@ def with_previous(
         F.floor(F.col(order) / F.lit(block_width)).cast("long").alias("_blk"),
     )
     if not distinct_input:
-        base = base.distinct()
+        base = base.groupBy(*keys, "_blk", order).agg(*[F.first(c).alias(c) for c in cols])
     w = Window.partitionBy(*keys, "_blk").orderBy(order)
     prev_order = F.lag(order).over(w)
     local = base.select(
