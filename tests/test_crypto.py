@@ -149,3 +149,14 @@ def test_audit_files(spark, key_store, people):
     assert with_token["junk.bin"]["n_rows"] is None
     without = {r["footer"]: r["n_rows"] for r in crypto.audit_files(spark, folder, None).collect()}
     assert without == {"plain": 3, "encrypted": None, "invalid": None}
+
+
+def test_access_report_agrees_with_read_attempts(spark, small_dir):
+    from telesure.plans import queries
+
+    rows = queries.check_access(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["readable"] == (r["reason"] == "ok"), r
+    reasons = {r["reason"] for r in rows}
+    assert {"ok", "no_token", "not_granted"} <= reasons
