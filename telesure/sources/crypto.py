@@ -247,12 +247,7 @@ def encrypt_delimited(
     from telesure.sources import delimited
 
     encryption_options(service, key_id)
-    if header:
-        df = delimited.read_tsv_typed(spark, src, schema) if sep == "\t" else None
-    else:
-        df = delimited.read_csv_typed(spark, src, schema)
-    if df is None:
-        raise ValueError("headed input must be tab-separated")
+    df = delimited.read_delimited(spark, src, schema, sep=sep, header=header)
     write_encrypted(df, dst, service, key_id)
 
 
