@@ -26,10 +26,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telesure.functions import rules as R
 from telesure.operators.dedup import distinct_events
-from telesure.schemas import TELEMETRY_COLUMNS
+from telesure.schemas import TELEMETRY, TELEMETRY_COLUMNS
 from telesure.sources import crypto
 
 INITIAL_BATCH = "initial"
@@ -50,8 +51,29 @@ def _write(df: DataFrame, path: str, service: crypto.KeyService | None, key_id:
     writer.parquet(path)
 
 
-def _read(spark: SparkSession, path: str, service: crypto.KeyService | None) -> DataFrame:
-    return crypto.read_table(spark, path, service)
+_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("EventID", T.LongType()),
+        T.StructField("blk", T.LongType()),
+        T.StructField("ingest_batch", T.StringType()),
+    ]
+)
+
+
+def store_schema(extra: list[T.StructField] | None = None) -> T.StructType:
+    """Schema of the store: telemetry columns, any extra columns, then the partitions."""
+    return T.StructType(
+        list(TELEMETRY.fields)
+        + list(extra or [])
+        + [T.StructField("day", T.DateType()), T.StructField("ingest_batch", T.StringType())]
+    )
+
+
+def _read(
+    spark: SparkSession, path: str, service: crypto.KeyService | None, schema: T.StructType | None = None
+) -> DataFrame:
+    """A store or index table; with its schema given, an empty table reads as empty."""
+    return crypto.read_table(spark, path, service, schema=schema)
 
 
 def init_store(
@@ -92,7 +114,7 @@ def _overwrite(df: DataFrame, path: str, parts: list[str], service, key_id) -> N
 
 def _write_index(spark, path: str, batch_id: str, service, key_id) -> None:
     """Index entries of one batch, taken from the store rows it wrote."""
-    rows = _read(spark, path, service).where(F.col("ingest_batch") == F.lit(batch_id))
+    rows = _read(spark, path, service, store_schema()).where(F.col("ingest_batch") == F.lit(batch_id))
     ids = rows.select(
         "EventID",
         F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long").alias("blk"),
@@ -119,7 +141,7 @@ def new_events(
     if not blocks:
         return rows.limit(0)
     known = (
-        _read(spark, _index(path), service)
+        _read(spark, _index(path), service, _INDEX_SCHEMA)
         .where(F.col("blk").isin(blocks) & (F.col("ingest_batch") != F.lit(batch_id)))
         .select("EventID")
     )
@@ -152,7 +174,7 @@ def merge_events(
 
 def read_store(spark: SparkSession, path: str, service: crypto.KeyService | None = None) -> DataFrame:
     """The stored telemetry, 11 columns."""
-    return _read(spark, path, service).select(*TELEMETRY_COLUMNS)
+    return _read(spark, path, service, store_schema()).select(*TELEMETRY_COLUMNS)
 
 
 COMPONENTS = ["n_events", "n_speeding", "sum_excess", "n_wrong_gear", "n_late_night"]
@@ -197,8 +219,11 @@ def _write_increments(spark: SparkSession, store: str, stats: str, batch_id: str
 
 
 def read_store_batch(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
-    return spark.read.parquet(store).where(F.col("ingest_batch") == F.lit(batch_id)).select(
-        *TELEMETRY_COLUMNS
+    """The store rows inserted by one batch."""
+    return (
+        _read(spark, store, None, store_schema())
+        .where(F.col("ingest_batch") == F.lit(batch_id))
+        .select(*TELEMETRY_COLUMNS)
     )
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telesure.plans import store
@@ -88,4 +89,5 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, table: str, service: crypto.KeyService | None = None) -> DataFrame:
     """The ingested telemetry table with each event's ``received_at``."""
-    return crypto.read_table(spark, table, service).select(*TABLE_COLUMNS)
+    schema = store.store_schema([T.StructField("received_at", T.TimestampNTZType())])
+    return crypto.read_table(spark, table, service, schema=schema).select(*TABLE_COLUMNS)
