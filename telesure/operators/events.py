@@ -51,3 +51,36 @@ def headlight_violations(telemetry: DataFrame, mode: str = "intended") -> DataFr
     """Events breaking the headlight rule (``intended``: night with the beam off;
     ``literal``: any non-zero beam, at any hour)."""
     return telemetry.where(R.headlight_violation(mode)).select("EventID", "AutoID", R.BEAM, R.TS)
+
+
+def with_recommended_gear(telemetry: DataFrame) -> DataFrame:
+    """Adds ``recommended_gear`` (1 to 5 by speed; null for a null speed)."""
+    return telemetry.withColumn("recommended_gear", R.recommended_gear())
+
+
+def with_expected_rpm(telemetry: DataFrame) -> DataFrame:
+    """Adds ``expected_rpm`` and its gap to the recorded engine speed, ``rpm_gap``."""
+    exp = R.expected_rpm()
+    return telemetry.withColumn("expected_rpm", exp).withColumn(
+        "rpm_gap", F.col("engine_speed").cast("long") - exp
+    )
+
+
+def flag_wrong_gear(telemetry: DataFrame) -> DataFrame:
+    """Adds ``wrong_gear``: gear and recommended gear known and different."""
+    return telemetry.withColumn("wrong_gear", R.wrong_gear())
+
+
+def flag_late_night(telemetry: DataFrame) -> DataFrame:
+    """Adds ``late_night``: recorded between 23:00 and 06:59."""
+    return telemetry.withColumn("late_night", R.late_night())
+
+
+def flag_night(telemetry: DataFrame) -> DataFrame:
+    """Adds ``night``: recorded between 17:00 and 06:59."""
+    return telemetry.withColumn("night", R.night())
+
+
+def flag_headlight_violation(telemetry: DataFrame, mode: str = "intended") -> DataFrame:
+    """Adds ``headlight_violation`` under the ``intended`` or ``literal`` rule."""
+    return telemetry.withColumn("headlight_violation", R.headlight_violation(mode))

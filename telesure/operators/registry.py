@@ -117,3 +117,25 @@ def nth_vehicle(
     return numbered.select("vehicle_no", "AutoID").join(owned, "AutoID", "inner").select(
         "vehicle_no", *VEHICLE_COLUMNS
     )
+
+
+def with_labels(vehicles: DataFrame, people: DataFrame) -> DataFrame:
+    """Each registered vehicle with its model label, its numbered listing line
+    within its owner's vehicles, and the owner's client line (null without a
+    registered owner)."""
+    from telesure.functions import text
+
+    registry = distinct_vehicles(vehicles)
+    numbered = number_vehicles(vehicles).select("AutoID", "vehicle_no")
+    clients = people_dedup(people).select(
+        F.col("PersonID").alias("OwnerID"), text.client_label().alias("client_label")
+    )
+    labelled = registry.join(numbered, "AutoID", "left").join(clients, "OwnerID", "left")
+    return labelled.select(
+        "AutoID",
+        "OwnerID",
+        "vehicle_no",
+        text.model_label().alias("model_label"),
+        text.listing_label().alias("listing_label"),
+        "client_label",
+    )

@@ -114,3 +114,22 @@ def test_headlight_run_crosses_journeys(tables):
     assert [(r["first_event_id"], r["last_event_id"], r["n_events"]) for r in runs] == [(10, 11, 2)]
     per_journey = scoring.headlight_runs(telemetry, per_journey=True).where("AutoID = 4").collect()
     assert sorted(r["JourneyID"] for r in per_journey) == ["J4", "J5"]
+
+
+def test_dataframe_helpers(tables):
+    from telesure.operators import events
+
+    people, vehicles, telemetry = tables
+    flagged = events.flag_headlight_violation(
+        events.flag_night(events.flag_late_night(events.flag_wrong_gear(events.with_recommended_gear(telemetry))))
+    )
+    row = {r["EventID"]: r for r in flagged.collect()}
+    assert (row[2]["recommended_gear"], row[2]["wrong_gear"]) == (5, True)
+    assert (row[3]["late_night"], row[3]["night"], row[3]["headlight_violation"]) == (True, True, False)
+    assert (row[7]["night"], row[7]["headlight_violation"]) == (True, True)
+    rpm = {r["EventID"]: r["expected_rpm"] for r in events.with_expected_rpm(telemetry).collect()}
+    assert rpm[1] == 3920  # 60 x 2.45 x 60 x 1.0 / 2.25 = 3920
+    labels = {r["AutoID"]: r for r in registry.with_labels(vehicles, people).collect()}
+    assert labels[2]["listing_label"] == "2 - Red Make Model 2000. (Manual)"
+    assert labels[1]["client_label"] == 'Name 1 AKA "P1", F. eMail address: p1@example.test'
+    assert labels[4]["client_label"] is None
