@@ -257,16 +257,33 @@ _FOOTER_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("footer", T.StringType()),
+        T.StructField("footer_rows", T.LongType()),
     ]
 )
 
 
 def _footer_kinds(batches):
     for pdf in batches:
-        kinds = []
+        kinds, rows = [], []
         for p in pdf["path"]:
-            kinds.append(_footer_kind(p))
-        yield pd.DataFrame({"path": pdf["path"], "footer": kinds})
+            kind = _footer_kind(p)
+            kinds.append(kind)
+            rows.append(_plain_footer_rows(p) if kind == "plain" else None)
+        yield pd.DataFrame(
+            {"path": pdf["path"], "footer": kinds, "footer_rows": pd.array(rows, dtype="Int64")}
+        )
+
+
+def _plain_footer_rows(uri: str) -> int | None:
+    """Row count from a plain footer (no credentials needed); None if unreadable."""
+    import pyarrow.parquet as pq
+
+    try:
+        fs, p = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + local_path(uri))
+        with fs.open_input_file(p) as fh:
+            return int(pq.ParquetFile(fh).metadata.num_rows)
+    except Exception:
+        return None
 
 
 def _footer_kind(uri: str) -> str:
@@ -297,7 +314,8 @@ def audit_files(spark: SparkSession, folder: str, service: KeyService | None = N
 
     File listing and sizes come from Spark's file source (content is not
     read); the footer kind from each file's first and last four bytes, read
-    inside the tasks; row counts from a scan that skips unreadable files.
+    inside the tasks, and for plain footers the row count stored there; other
+    row counts from a scan that skips files it cannot read.
     """
     listing = spark.read.format("binaryFile").load(folder).select("path", "length")
     kinds = listing.select("path").mapInPandas(_footer_kinds, _FOOTER_SCHEMA)
@@ -319,5 +337,5 @@ def audit_files(spark: SparkSession, folder: str, service: KeyService | None = N
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("length").cast("long").alias("size_bytes"),
         "footer",
-        F.col("n_rows").cast("long").alias("n_rows"),
+        F.coalesce(F.col("n_rows"), F.col("footer_rows")).cast("long").alias("n_rows"),
     )

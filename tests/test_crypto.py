@@ -160,3 +160,11 @@ def test_access_report_agrees_with_read_attempts(spark, small_dir):
         assert r["readable"] == (r["reason"] == "ok"), r
     reasons = {r["reason"] for r in rows}
     assert {"ok", "no_token", "not_granted"} <= reasons
+
+
+def test_audit_counts_an_empty_plain_file(spark):
+    folder = tempfile.mkdtemp(prefix="audit-") + "/t"
+    spark.range(0, 5).coalesce(1).write.parquet(folder)
+    spark.range(0, 0).coalesce(1).write.mode("append").parquet(folder)
+    rows = sorted(r["n_rows"] for r in crypto.audit_files(spark, folder).collect())
+    assert rows == [0, 5]
