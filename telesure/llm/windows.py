@@ -108,13 +108,15 @@ def shared_paths(texts: DataFrame, symbols: Symbols, window: int, anchor: int, l
     first = F.min(F.struct("doc", "start"))
     counts = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     counts = counts.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+    # Written first: Spark can then split a frequent anchor over several tasks of the join.
+    counts = write_stage(counts, "shared-anchors")
     shared = write_stage(paths.join(counts, "anchor"), "shared-paths")
     copies = shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), first.alias("first"), F.first("windows").alias("windows"), F.first("mixed").alias("mixed"))
     copies = write_stage(copies, "path-copies")
     settled = shared.join(copies.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
     if later_only:
         settled = settled.where(F.struct("doc", "start") != F.col("first"))
-    rivals = copies.where("mixed").groupBy("anchor").agg(F.count("*").alias("rivals"))
+    rivals = write_stage(copies.where("mixed").groupBy("anchor").agg(F.count("*").alias("rivals")), "anchor-rivals")
     different = copies.where("mixed").join(rivals, "anchor").select("first.doc", "first.start", "windows", "anchor", "rivals")
     return Shared(found.select("doc", "id", "text_hash"), settled.select("doc", "start", "windows"), different)
 
@@ -145,6 +147,7 @@ def repeated_edges(texts: DataFrame, symbols: Symbols, window: int, later_only:
     found = write_stage(texts.mapInArrow(edges, "doc long, start long, edge long"), "edges")
     place = F.struct("doc", "start")
     seen = found.groupBy("edge").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low <> high")
+    seen = write_stage(seen, "repeated-edges")
     repeated = found.join(seen, "edge")
     if later_only:
         repeated = repeated.where(place != F.col("low"))
