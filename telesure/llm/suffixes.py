@@ -78,7 +78,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     anchor: int = 32,
-    max_rivals: int = 500,
+    max_rivals: int = 10_000,
     keep_bytes: bool = True,
 ) -> DataFrame:
     """One row per input row: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
