@@ -12,9 +12,8 @@ from __future__ import annotations
 import functools
 import heapq
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +21,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-#: Latin letters, digits and signs that any version of Unicode treats alike.
-_PLAIN = re.compile("[\t\n\r\x20-\x7e\xa0-įı-ſ]*")
-_MAX_CHUNKS = 400_000
+#: UTF-8 bytes of printable ASCII, white space and accented Latin letters,
+#: which any version of Unicode splits and lower-cases alike.
+_PLAIN = bytes([0x09, 0x0A, 0x0D, *range(0x20, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5])
+_MAX_CHUNKS = 600_000
 
 
 class _Piece(NamedTuple):
@@ -34,11 +34,23 @@ class _Piece(NamedTuple):
     ids: bytes
 
 
+class _Memory(dict):
+    """Computes what it does not know yet."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        self._compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self._compute(key)
+        return value
+
+
 class _Encoder:
-    """Token ids of a text as little-endian 32-bit bytes, with a memory of chunks.
+    """Token ids of a text as little-endian 32-bit bytes, with a memory of chunks and words.
 
     For a tokenizer that never joins tokens over white space and ignores
-    case, a text's ids are those of its white-space-free chunks in a row.
+    case, a text's ids are those of its white-space-free chunks in a row, and
+    a chunk's are those of its words.  Other texts are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -46,25 +58,26 @@ class _Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        probe = "The cat's 12 Éà-b,\n\tnew  Ab <x y"
-        self._by_chunk = b"".join(self._encode(probe.lower().split())) == self._encode([probe])[0]
+        self._chunks, self._words = _Memory(self._chunk), _Memory(self._word)
+        probe = "The cat's 12 \u00c9\u00e0-b,\n\tnew  Ab <x y ''s?!"
+        self._by_chunk = b"".join(map(self._chunk, probe.lower().split())) == self._whole(probe)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        return b"".join(t.id.to_bytes(4, "little") for t in self._tokenizer.model.tokenize(word))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pa.array(e.ids, pa.uint32()).buffers()[1].to_pybytes()[: 4 * len(e.ids)] if e.ids else b"" for e in found]
+    def _chunk(self, chunk: str) -> bytes:
+        return b"".join(self._words[word] for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(chunk))
 
     def __call__(self, text: str) -> bytes:
-        if not self._by_chunk or "<|" in text or not (text.isascii() and text.isprintable() or _PLAIN.fullmatch(text)):
-            return self._encode([text])[0]
-        chunks = text.lower().split()
-        new = [c for c in dict.fromkeys(chunks) if c not in self._known]
-        if new:
-            if len(self._known) > _MAX_CHUNKS:
-                self._known.clear()
-                new = list(dict.fromkeys(chunks))
-            self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, chunks))
+        if not self._by_chunk or "<|" in text or "\u0130" in text or text.encode().translate(None, _PLAIN):
+            return self._whole(text)
+        if len(self._chunks) > _MAX_CHUNKS:
+            self._chunks.clear()
+            self._words.clear()
+        return b"".join(map(self._chunks.__getitem__, text.lower().split()))
 
 
 @functools.cache
