@@ -1,12 +1,15 @@
 """Approximate per-vehicle and per-day summaries.
 
-HyperLogLog++ sketches and quantile summaries are mergeable, so Spark
+Distinct-count sketches and quantile summaries are mergeable, so Spark
 combines them map-side: a vehicle with a third of all rows is sketched in
-many tasks and only the small sketches are shuffled.
+many tasks and only sketches are shuffled.  The sketches of journeys start
+small and grow with the count; those of days have a fixed size.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,9 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_journey_counts(telemetry: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct journeys per vehicle."""
-    return telemetry.groupBy("AutoID").agg(
-        F.approx_count_distinct("JourneyID", rsd).cast("long").alias("n_journeys_est")
-    )
+    size = min(21, max(4, math.ceil(2 * math.log2(0.83 / rsd))))
+    sketch = F.hll_sketch_agg("JourneyID", F.lit(size))
+    return telemetry.groupBy("AutoID").agg(F.hll_sketch_estimate(sketch).cast("long").alias("n_journeys_est"))
 
 
 def approx_speed_quantiles(telemetry: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

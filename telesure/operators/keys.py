@@ -30,7 +30,7 @@ def material_bytes(c: Column | str = "key_b64") -> Column:
 
 def active_at(as_of: dt.datetime | Column) -> Column:
     """The grant is in force at ``as_of``: granted at or before it, not revoked by then."""
-    t = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    t = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("timestamp_ntz")
     return (F.col("granted_at") <= t) & (F.col("revoked_at").isNull() | (F.col("revoked_at") > t))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from telesure.functions import rules as R
 from telesure.operators.dedup import distinct_events
 from telesure.operators.quality import PERSONA_BANDS, in_band
+from telesure.session import checkpoint_root
 
 PERSONAS = ("careful", "normal", "fast")
 # Starting centres of the speed-to-limit ratio clusters, lowest first.
@@ -53,7 +54,7 @@ def _nearest(x: Column, centres: tuple[float, ...]) -> Column:
     return expr
 
 
-def cluster_centres(ratios: DataFrame, initial=INITIAL_CENTRES, max_iter: int = 1000) -> tuple:
+def cluster_centres(ratios: DataFrame, initial=INITIAL_CENTRES) -> tuple:
     """Run 1-D Lloyd iterations until no vehicle changes centre; returns the centres.
 
     An empty cluster keeps its centre.  ``ratios`` should be materialised
@@ -61,7 +62,7 @@ def cluster_centres(ratios: DataFrame, initial=INITIAL_CENTRES, max_iter: int =
     """
     centres = tuple(float(c) for c in initial)
     previous = None
-    for _ in range(max_iter):
+    while True:
         a = _nearest(F.col("mean_ratio"), centres)
         aggs = []
         for i in range(len(centres)):
@@ -80,11 +81,11 @@ def cluster_centres(ratios: DataFrame, initial=INITIAL_CENTRES, max_iter: int =
             row[f"s{i}"] / row[f"n{i}"] if row[f"n{i}"] else centres[i] for i in range(len(centres))
         )
         previous, centres = centres, updated
-    raise RuntimeError(f"clustering did not converge in {max_iter} iterations")
 
 
 def persona_clustering(telemetry: DataFrame, initial=INITIAL_CENTRES) -> DataFrame:
     """Each vehicle's mean ratio, its final cluster centre and the persona of that centre."""
+    checkpoint_root(telemetry.sparkSession)
     ratios = mean_ratios(telemetry).checkpoint()
     centres = cluster_centres(ratios, initial)
     a = _nearest(F.col("mean_ratio"), centres)
@@ -155,6 +156,7 @@ def persona_classifier(
 ) -> DataFrame:
     """Train on the labelled vehicles (optionally a subset), save the model to
     ``model_path`` and score every telemetry vehicle with the saved model."""
+    checkpoint_root(telemetry.sparkSession)
     features = persona_features(telemetry).checkpoint()
     train_labels = labels.where(train_filter) if train_filter is not None else labels
     model = train_persona_model(features, train_labels)

@@ -175,7 +175,9 @@ def _probe_reads(spark, grants, key_store, as_of, work) -> DataFrame:
         probe = grants.where(F.col("key_id") == w["key_id"]).select("key_id").limit(1)
         try:
             crypto.write_encrypted(probe, path, service, w["key_id"])
-        except Exception:
+        except Exception as e:
+            if not crypto.is_refusal(spark, e):
+                raise
             # No grant of this key is in force even at its own start: nothing
             # can be written under it, so no token can read it either.
             continue

@@ -120,6 +120,8 @@ def _write_index(spark, path: str, batch_id: str, service, key_id) -> None:
         F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long").alias("blk"),
         F.lit(batch_id).alias("ingest_batch"),
     )
+    # Grouped first, so that a block gets a file or few, not one from every task.
+    ids = ids.repartitionByRange("blk", "EventID")
     _overwrite(ids, _index(path), ["blk", "ingest_batch"], service, key_id)
 
 
@@ -137,12 +139,12 @@ def new_events(
     if not _exists(spark, _index(path)):
         return rows
     blk = F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long")
-    blocks = [r["b"] for r in rows.select(blk.alias("b")).distinct().collect()]
-    if not blocks:
+    first, last = rows.agg(F.min(blk), F.max(blk)).first()
+    if first is None:
         return rows.limit(0)
     known = (
         _read(spark, _index(path), service, _INDEX_SCHEMA)
-        .where(F.col("blk").isin(blocks) & (F.col("ingest_batch") != F.lit(batch_id)))
+        .where(F.col("blk").between(first, last) & (F.col("ingest_batch") != F.lit(batch_id)))
         .select("EventID")
     )
     return rows.join(known, "EventID", "left_anti")
@@ -167,7 +169,7 @@ def merge_events(
         "ingest_batch", F.lit(batch_id)
     )
     _overwrite(
-        fresh.sortWithinPartitions("day", "AutoID", "EventID"), path, ["day", "ingest_batch"], service, key_id
+        fresh.repartitionByRange("day", "AutoID", "EventID").sortWithinPartitions("day", "AutoID", "EventID"), path, ["day", "ingest_batch"], service, key_id
     )
     _write_index(spark, path, batch_id, service, key_id)
 

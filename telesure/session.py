@@ -3,7 +3,7 @@
 Jobs that write intermediate or result tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  On a cluster that is a shared
 file system; a machine-local folder is only created when the setting is
-absent (a local session, as in tests).
+absent in a local session, as in tests.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         # The setting cannot be changed in a running session; the context's
         # checkpoint folder is, and later calls find it there.
         root = tempfile.mkdtemp(prefix="telesure-work-")

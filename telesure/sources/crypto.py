@@ -203,8 +203,7 @@ def write_encrypted(
     ensure_key_client(df.sparkSession)
     out = df
     if sort_by:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        out = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
+        out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     out.write.mode(mode).options(**opts).option("compression", codec).parquet(path)
 
 
@@ -308,6 +307,13 @@ def _footer_kind(uri: str) -> str:
     return "invalid"
 
 
+def is_refusal(spark: SparkSession, error: Exception) -> bool:
+    """Whether a failed job was refused a key, rather than stopped by a fault."""
+    origin = getattr(error, "_origin", None) or getattr(error, "java_exception", None)
+    causes = spark._jvm.org.apache.spark.util.Utils.exceptionString(origin) if origin else ""
+    return "KeyAccessDenied" in f"{error}{causes}"
+
+
 def audit_files(spark: SparkSession, folder: str, service: KeyService | None = None) -> DataFrame:
     """One row per data file of a table folder: name, size, footer kind and
     row count (null when the footer cannot be read with these credentials).

@@ -61,8 +61,8 @@ def layout_options(
 
 def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort by ``keys`` so files and row groups cover key ranges."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def write_parquet(

@@ -27,9 +27,9 @@ HEADER_FIRST_FIELD = "EventID"
 REQUIRED = ("EventID", "JourneyID", "AutoID", "timastamp")
 
 # Accepted text forms of a field, by column type.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 _PATTERN = {"bigint": INTEGER_TEXT, "int": INTEGER_TEXT, "double": DECIMAL_TEXT, "timestamp_ntz": TIMESTAMP_TEXT}
 
@@ -47,7 +47,7 @@ def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
 def classify(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (header, blank, valid, invalid) and the 11 typed telemetry
     columns (null unless the line is valid) to each upload line."""
-    raw = F.regexp_replace(F.col("line"), "\r$", "")
+    raw = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(raw, "\t", -1)
     parsed, oks = [], []
     for i, field in enumerate(TELEMETRY.fields):
@@ -144,7 +144,9 @@ def upload_file_report(lines: DataFrame) -> DataFrame:
         F.count_if(k == "invalid").alias("n_invalid"),
         F.max(F.when(k == "valid", F.col("timastamp"))).alias("_last_event"),
     )
-    valid = classified.where(k == "valid").select("file_name", "received_at", "EventID")
+    # A file counts as received when its last line was.
+    received = per_file.select("file_name", "received_at")
+    valid = classified.where(k == "valid").select("file_name", "EventID").join(received, "file_name")
     first_seen = valid.groupBy("EventID").agg(
         F.min(F.struct("received_at", "file_name")).alias("first")
     )
