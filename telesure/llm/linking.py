@@ -58,7 +58,8 @@ def _compared(b: pa.RecordBatch, cuts: np.ndarray, compare: Compare) -> Iterator
             continue
         own = node[lo:hi]
         hits = compare(values[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo])
-        hits &= own[:, None] != own[None, :]
+        fresh = np.concatenate([[True], own[1:] != own[:-1]])  # rows repeated in the input count once
+        hits &= (own[:, None] != own[None, :]) & fresh[:, None] & fresh[None, :]
         if side[lo:hi].any():  # two blocks: only links between them, those within have a piece of their own
             hits &= side[lo:hi, None] != side[None, lo:hi]
         i, j = np.nonzero(hits)
@@ -105,7 +106,7 @@ def links_in_buckets(rows: DataFrame, compare: Compare, block_rows: int = 256) -
                 yield pa.record_batch({"node": node, "links": links, "label": label})
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = met.repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high")
+    sorted_rows = met.repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high", "node")
     found = sorted_rows.mapInArrow(work, "node long, links long, label long")
     return write_stage(found.groupBy("node").agg(F.sum("links").alias("links"), F.collect_set("label").alias("labels")), "links")
 
