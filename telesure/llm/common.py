@@ -46,6 +46,7 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[in
         lo, hi = int(offsets[first]), int(offsets[last])
         yield first, data[lo:hi], offsets[first : last + 1] - lo
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def group_ends(batch: pa.RecordBatch, keys: list[str]) -> np.ndarray:
@@ -64,6 +65,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
     for b in batches:
         if not len(b[keys[0]]):
             continue
+        pa.default_memory_pool().release_unused()
         if held and any(held[-1][k][-1] != b[k][0] for k in keys):
             yield joined()
             held = []
