@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 #: UTF-8 bytes of printable ASCII, white space and accented Latin letters,
 #: which any version of Unicode splits and lower-cases alike.
 _PLAIN = bytes([0x09, 0x0A, 0x0D, *range(0x20, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5])
-_MAX_CHUNKS = 200_000
+_MAX_CHUNKS = 450_000
 
 
 class _Piece(NamedTuple):
