@@ -90,8 +90,33 @@ def fixed(c: Column | str, places: int) -> Column:
     return fns[places](col(c))
 
 
-def report_text() -> Column:
-    """Multi-line report of one fleet-report row (standard tariff)."""
+def rounded(c: Column | str, places: int) -> Column:
+    """Decimal text rounded half up; a value within 1e-9 of a midpoint counts as
+    the midpoint (``null`` for null)."""
+    units = F.floor((col(c) + F.lit(1e-9)) * F.lit(10.0**places) + F.lit(0.5))
+    return as_text(units.cast("decimal(18,0)") * F.lit(Decimal(1).scaleb(-places)))
+
+
+def _basic_lines() -> Column:
+    return F.concat_ws(
+        "\n",
+        F.concat(F.lit("* Insurance price is: "), rounded("premium", 2), F.lit("₪")),
+        F.concat(F.lit("* Percentage of "), rounded("speeding_pct", 2), F.lit("% over the speed limit.")),
+        F.concat(
+            F.lit("* Percentage of "),
+            rounded("wrong_gear_pct", 3),
+            F.lit("% wrong transmission gear position."),
+        ),
+        F.concat(
+            F.lit("* Average delay of "),
+            rounded("headlight_delay_s", 2),
+            F.lit(" seconds until beams are lit."),
+        ),
+    )
+
+
+def report_text(basic: bool = False) -> Column:
+    """Multi-line report of one fleet-report row, in the standard or the basic tariff's wording."""
     header = F.concat(
         F.lit("Vehicle number "),
         as_text("AutoID"),
@@ -102,7 +127,7 @@ def report_text() -> Column:
         ).otherwise(F.lit("")),
         F.lit(", has the following:"),
     )
-    body = F.concat_ws(
+    body = _basic_lines() if basic else F.concat_ws(
         "\n",
         F.concat(F.lit("* Insurance price is: "), fixed("premium", 2), F.lit("₪")),
         F.concat(F.lit("* Percentage of "), fixed("speeding_pct", 2), F.lit("% over the speed limit.")),

@@ -209,7 +209,7 @@ def client_drilldown(
     people: DataFrame,
     vehicles: DataFrame,
     telemetry: DataFrame,
-    person_id: int,
+    person_id: int | None,
     n: int | None = None,
     *,
     tariff: str | R.Tariff = "standard",
@@ -217,29 +217,35 @@ def client_drilldown(
 ) -> DataFrame:
     """A client's profile, their vehicles numbered from 1 by AutoID, and the
     statistics and premium (standard tariff by default) of the chosen vehicle
-    (all vehicles when ``n`` is None).
+    (all vehicles when ``n`` is None, all clients when ``person_id`` is None).
+    The basic tariff shows the headlight delay in place of late-night driving.
 
-    The client filter reaches the people and vehicles scans; the
+    The client filter reaches the people and vehicles scans; for one client the
     telemetry scan is reduced to the chosen vehicles by a semi join against
     that (small, bounded-by-one-owner) vehicle list before aggregating.
     """
     from telesure.operators.registry import number_vehicles
 
-    profile = people_dedup(people.where(F.col("PersonID") == F.lit(person_id))).select(
+    t = R.tariff(tariff)
+    if person_id is not None:
+        people = people.where(F.col("PersonID") == F.lit(person_id))
+        vehicles = vehicles.where(F.col("OwnerID") == F.lit(person_id))
+    profile = people_dedup(people).select(
         "PersonID",
         F.col("FullName").alias("full_name"),
         F.col("PreferredName").alias("preferred_name"),
         F.col("Gender").alias("gender"),
         F.col("EmailAddress").alias("email"),
     )
-    owned = number_vehicles(
-        vehicles.where(F.col("OwnerID") == F.lit(person_id)), block_width=block_width
-    )
+    owned = number_vehicles(vehicles, block_width=block_width)
     if n is not None:
         owned = owned.where(F.col("vehicle_no") == F.lit(n))
     chosen = owned.select("OwnerID", "AutoID", "vehicle_no")
-    events = telemetry.join(chosen.select("AutoID"), "AutoID", "left_semi")
-    stats = scoring.with_premium(scoring.driving_stats(events), tariff)
+    events = telemetry
+    if person_id is not None:
+        events = telemetry.join(chosen.select("AutoID"), "AutoID", "left_semi")
+    headlights = None if t.late_night else "intended"
+    stats = scoring.with_premium(scoring.driving_stats(events, headlights=headlights, block_width=block_width), t)
     out = profile.join(chosen, profile["PersonID"] == chosen["OwnerID"], "inner").join(
         stats, "AutoID", "left"
     )
@@ -254,15 +260,17 @@ def client_drilldown(
         F.coalesce(F.col("n_events"), F.lit(0)).cast("long").alias("n_events"),
         "speeding_pct",
         "wrong_gear_pct",
-        "late_night_pct",
+        "late_night_pct" if t.late_night else "headlight_delay_s",
         "premium",
     )
 
 
-def render_report(people: DataFrame, vehicles: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Printable standard-tariff report text per registered vehicle."""
-    report = fleet_report(people, vehicles, telemetry, "standard")
-    return report.select("AutoID", text.report_text().alias("report_text"))
+def render_report(
+    people: DataFrame, vehicles: DataFrame, telemetry: DataFrame, tariff: str | R.Tariff = "standard"
+) -> DataFrame:
+    """Printable report text per registered vehicle, in the tariff's wording."""
+    report = fleet_report(people, vehicles, telemetry, tariff)
+    return report.select("AutoID", text.report_text(basic=not R.tariff(tariff).late_night).alias("report_text"))
 
 
 def riskiest_vehicles(

@@ -272,6 +272,11 @@ def client_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.client_drilldown(people, vehicles, telemetry, owner, None)
 
 
+def client_drilldown_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles, numbered vehicles and basic-tariff statistics of all clients."""
+    return fleet.client_drilldown(*_tables(spark, folder, "people", "vehicles", "telemetry"), None, tariff="basic")
+
+
 def fleet_average_premium(spark: SparkSession, folder: str) -> DataFrame:
     vehicles, telemetry = _tables(spark, folder, "vehicles", "telemetry")
     return fleet.fleet_average_premium(vehicles, telemetry)
@@ -287,6 +292,11 @@ def render_report(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.render_report(people, vehicles, telemetry)
 
 
+def render_report_basic(spark: SparkSession, folder: str) -> DataFrame:
+    """Printable basic-tariff report text per registered vehicle."""
+    return fleet.render_report(*_tables(spark, folder, "people", "vehicles", "telemetry"), "basic")
+
+
 def owner_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     people, vehicles, telemetry = _tables(spark, folder, "people", "vehicles", "telemetry")
     return fleet.owner_portfolio(people, vehicles, telemetry)
@@ -468,6 +478,15 @@ def premium_change(spark: SparkSession, folder: str) -> DataFrame:
     return store.premium_change(spark, stats, "uploads")
 
 
+def premium_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard premium of each vehicle after each day's uploads."""
+    from telesure.plans import store
+
+    telemetry, lines = _tables(spark, folder, "telemetry", "telemetry_lines")
+    batches = lines.select(F.to_date("received_at").alias("batch_date"))
+    return store.premium_history(telemetry, upload_batch(spark, folder), batches)
+
+
 def telemetry_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry written as the simulator's tab-separated text; returns the data lines."""
     from telesure.sources import delimited
@@ -533,6 +552,12 @@ def encrypted_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
     return secure.encrypted_fleet_report(spark, folder)
 
 
+def encrypted_vs_plain_report(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.encrypted_vs_plain_report(spark, folder)
+
+
 def encrypt_table(spark: SparkSession, folder: str) -> DataFrame:
     from telesure.plans import secure
 

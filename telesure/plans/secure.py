@@ -64,6 +64,31 @@ def encrypted_fleet_report(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.fleet_report(people, vehicles, telemetry, "basic")
 
 
+def compare_reports(plain: DataFrame, encrypted: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Two reports side by side by AutoID; ``same`` tells whether every pair agrees.
+
+    Doubles may differ by ``tolerance``, relative to the larger one; null agrees with null.
+    """
+    kinds = {c: t for c, t in plain.dtypes if c != "AutoID"}
+    sides = {"plain": plain, "encrypted": encrypted}
+    p, e = (df.select("AutoID", *[F.col(c).alias(f"{side}_{c}") for c in kinds]) for side, df in sides.items())
+    same = F.lit(True)
+    for c, kind in kinds.items():
+        a, b = F.col(f"plain_{c}"), F.col(f"encrypted_{c}")
+        equal = a.eqNullSafe(b)
+        if kind == "double":
+            equal = equal | F.coalesce(F.abs(a - b) <= F.greatest(F.abs(a), F.abs(b)) * F.lit(tolerance), F.lit(False))
+        same = same & equal
+    pairs = [f"{side}_{c}" for c in kinds for side in sides]
+    return p.join(e, "AutoID", "full").select("AutoID", *pairs, same.alias("same"))
+
+
+def encrypted_vs_plain_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The basic fleet report from the plain tables beside the one from encrypted copies."""
+    tables = [load(spark, folder, n) for n in ("people", "vehicles", "telemetry")]
+    return compare_reports(fleet.fleet_report(*tables, "basic"), encrypted_fleet_report(spark, folder))
+
+
 def encrypt_table(spark: SparkSession, folder: str) -> DataFrame:
     """Telemetry written with every column and the footer encrypted (AES-GCM), read back."""
     key_id, service = granted_service(spark, folder)

@@ -24,7 +24,9 @@ into one partition when their number grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,9 +184,9 @@ def read_store(spark: SparkSession, path: str, service: crypto.KeyService | None
 COMPONENTS = ["n_events", "n_speeding", "sum_excess", "n_wrong_gear", "n_late_night"]
 
 
-def stat_components(events: DataFrame) -> DataFrame:
+def stat_components(events: DataFrame, keys: Sequence[str] = ("AutoID",)) -> DataFrame:
     """Additive per-vehicle components of the statistics (events already distinct)."""
-    return events.groupBy("AutoID").agg(
+    return events.groupBy(*keys).agg(
         F.count("*").alias("n_events"),
         F.sum(R.priced_speeding().cast("long")).alias("n_speeding"),
         F.sum(F.when(R.priced_speeding(), R.relative_excess()).otherwise(F.lit(0.0))).alias(
@@ -195,11 +197,11 @@ def stat_components(events: DataFrame) -> DataFrame:
     )
 
 
-def finish_stats(components: DataFrame) -> DataFrame:
+def finish_stats(components: DataFrame, keys: Sequence[str] = ("AutoID",)) -> DataFrame:
     """Percentages from summed components."""
     c = components
     return c.select(
-        "AutoID",
+        *keys,
         F.col("n_events").cast("long").alias("n_events"),
         F.when(F.col("n_speeding") > 0, (F.col("sum_excess") / F.col("n_speeding")) * F.lit(100.0))
         .otherwise(F.lit(0.0))
@@ -285,3 +287,27 @@ def premium_change(spark: SparkSession, stats: str, batch_id: str, tariff="stand
         "premium_after",
         (F.col("premium_after") - F.col("premium_before")).alias("change"),
     )
+
+
+def premium_history(
+    telemetry: DataFrame, uploads: DataFrame, batches: DataFrame, tariff: str | R.Tariff = "standard"
+) -> DataFrame:
+    """Premium of each vehicle after each daily batch, over all its events by then.
+
+    ``telemetry`` is the state before the first batch, ``uploads`` one row per
+    uploaded EventID with its ``received_at``, ``batches`` the ``batch_date`` of
+    every batch.  Events are summed once per vehicle and day; only those sums
+    are ordered, and each holds for the batches until the vehicle's next one.
+    """
+    before = stat_components(distinct_events(telemetry)).withColumn("since", F.lit(None).cast("date"))
+    fresh = uploads.join(telemetry.select("EventID"), "EventID", "left_anti").withColumn("since", F.to_date("received_at"))
+    steps = before.unionByName(stat_components(fresh, ["AutoID", "since"]))
+    w = Window.partitionBy("AutoID").orderBy(F.asc_nulls_first("since"))
+    so_far = steps.select(
+        "AutoID", "since", F.lead("since").over(w).alias("until"), *[F.sum(c).over(w).alias(c) for c in COMPONENTS]
+    )
+    since, until = F.col("since"), F.col("until")
+    dates = batches.agg(F.collect_set("batch_date")).scalar()
+    holds = F.filter("dates", lambda d: (since.isNull() | (d >= since)) & (until.isNull() | (d < until)))
+    dated = finish_stats(so_far.withColumn("dates", dates).withColumn("batch_date", F.explode(holds)), ["batch_date", "AutoID"])
+    return dated.select("batch_date", "AutoID", "n_events", R.tariff(tariff).premium().alias("premium"))

@@ -21,7 +21,9 @@ for long-running streams use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -163,9 +165,10 @@ def start_headlight_runs(
     *,
     mode: str = "intended",
     block_width: int = S.DEFAULT_BLOCK_WIDTH,
+    keys: Sequence[str] = ("AutoID",),
 ) -> StreamingQuery:
-    """Headlight-violation runs per vehicle, events ordered by EventID, while
-    events arrive in any order.
+    """Headlight-violation runs per vehicle (or other ``keys``, such as vehicle and
+    journey), events ordered by EventID, while events arrive in any order.
 
     State lives in two tables partitioned by EventID block: the violation
     flag of every event received, and the run segments of each (vehicle,
@@ -181,19 +184,23 @@ def start_headlight_runs(
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(
-            "AutoID", "EventID", R.headlight_violation(mode).alias("violation"), blk.alias("blk")
+            *keys, "EventID", R.headlight_violation(mode).alias("violation"), blk.alias("blk")
         ).dropDuplicates(["EventID"])
-        blocks = [r["blk"] for r in fresh.select("blk").distinct().collect()]
-        if not blocks:
+        first, last = fresh.agg(F.min("blk"), F.max("blk")).first()
+        if first is None:
             return
+        blocks = fresh.select("blk").distinct()
+
+        def touched() -> DataFrame:
+            near = spark.read.parquet(flags).where(F.col("blk").between(first, last))
+            return near.join(blocks, "blk", "left_semi")
+
         if store._exists(spark, flags):
-            stored = spark.read.parquet(flags).where(F.col("blk").isin(blocks)).select("EventID")
-            fresh = fresh.join(stored, "EventID", "left_anti")
-        fresh.write.mode("append").partitionBy("blk").parquet(flags)
-        touched = spark.read.parquet(flags).where(F.col("blk").isin(blocks))
+            fresh = fresh.join(touched().select("EventID"), "EventID", "left_anti")
+        fresh.repartitionByRange("blk", "EventID").write.mode("append").partitionBy("blk").parquet(flags)
         annotated = S.annotate(
-            touched,
-            ["AutoID"],
+            touched(),
+            list(keys),
             "EventID",
             F.col("violation"),
             S.KEEP_TRUE,
@@ -201,7 +208,7 @@ def start_headlight_runs(
             extras={"n_elements": F.lit(1).cast("long")},
             distinct_input=True,
         )
-        segs = S.local_segments(annotated, ["AutoID"], "EventID", sums=["n_elements"])
+        segs = S.local_segments(annotated, list(keys), "EventID", sums=["n_elements"])
         (
             segs.withColumn("blk", F.col("_blk"))
             .write.mode("overwrite")
@@ -218,12 +225,12 @@ def start_headlight_runs(
     )
 
 
-def read_headlight_runs(spark: SparkSession, segments: str) -> DataFrame:
+def read_headlight_runs(spark: SparkSession, segments: str, keys: Sequence[str] = ("AutoID",)) -> DataFrame:
     """Current runs, stitched from the stored per-block segments."""
     seg = spark.read.parquet(segments).drop("blk")
-    runs = S.stitch_segments(seg, ["AutoID"], S.KEEP_TRUE, sums=["n_elements"])
+    runs = S.stitch_segments(seg, list(keys), S.KEEP_TRUE, sums=["n_elements"])
     return runs.select(
-        "AutoID",
+        *keys,
         "run_no",
         F.col("first_key").alias("first_event_id"),
         F.col("last_key").alias("last_event_id"),

@@ -133,3 +133,39 @@ def test_dataframe_helpers(tables):
     assert labels[2]["listing_label"] == "2 - Red Make Model 2000. (Manual)"
     assert labels[1]["client_label"] == 'Name 1 AKA "P1", F. eMail address: p1@example.test'
     assert labels[4]["client_label"] is None
+
+
+def test_basic_tariff_text_and_drilldown(tables):
+    texts = {r["AutoID"]: r["report_text"] for r in fleet.render_report(*tables, "basic").collect()}
+    assert texts[1] == (
+        "Vehicle number 1, model Make Model 2000, owned by Name 1, has the following:\n"
+        "* Insurance price is: 1665.00₪\n"
+        "* Percentage of 35.00% over the speed limit.\n"
+        "* Percentage of 40.000% wrong transmission gear position.\n"
+        "* Average delay of 15.00 seconds until beams are lit."
+    )
+    assert texts[3].endswith("has the following:\n* No recorded Events.")
+    rows = {r["AutoID"]: r for r in fleet.client_drilldown(*tables, None, tariff="basic").collect()}
+    assert {a: (r["PersonID"], r["vehicle_no"]) for a, r in rows.items()} == {1: (1, 1), 2: (1, 2), 3: (2, 1)}
+    assert (rows[1]["headlight_delay_s"], rows[2]["premium"]) == (pytest.approx(15.0), pytest.approx(1537.5))
+    assert rows[3]["n_events"] == 0 and rows[3]["premium"] is None
+    second = fleet.client_drilldown(*tables, 1, 2, tariff="basic").collect()
+    assert [r["AutoID"] for r in second] == [2]
+
+
+def test_premium_history_carries_vehicles_forward(spark, tables):
+    from telesure.plans import store
+
+    def event(e, auto, speed, day):
+        at = dt.datetime(2018, 6, 1, 12)
+        return (e, "J9", auto, 1000, speed, 50, 4, 1, 1.0, 2.0, at, dt.datetime(2018, 6, day, 9))
+
+    telemetry = tables[2]
+    rows = [event(20, 2, 75, 3), event(21, 9, 50, 4), event(1, 1, 200, 3)]  # event 1 is stored already
+    uploads = spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.TELEMETRY) + ", received_at timestamp_ntz")
+    days = spark.createDataFrame([(dt.date(2018, 6, d),) for d in (2, 3, 4, 4)], "batch_date date")
+    out = {(r["batch_date"].day, r["AutoID"]): r for r in store.premium_history(telemetry, uploads, days).collect()}
+    assert set(out) == {(d, a) for d in (2, 3, 4) for a in (1, 2, 4)} | {(4, 9)}
+    assert [out[d, 1]["premium"] for d in (2, 3, 4)] == pytest.approx([1955.0] * 3)
+    assert [out[d, 2]["n_events"] for d in (2, 3, 4)] == [4, 5, 5]
+    assert out[3, 2]["premium"] == pytest.approx(1500 + 500 * 0.5 + 200 * 2 / 5)
