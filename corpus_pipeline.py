@@ -40,8 +40,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 4096."""
-    return pack_documents(docs, tokenizer_path(), end_id=2)
+    """Token ids of all documents in sequences of 4096.
+
+    The workers of the other stages live on, so the encoder gets less memory
+    than it would have alone.
+    """
+    return pack_documents(docs, tokenizer_path(), end_id=2, remember=150_000)
 
 
 STAGES = [

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 #: UTF-8 bytes of printable ASCII, white space and accented Latin letters,
 #: which any version of Unicode splits and lower-cases alike.
 _PLAIN = bytes([0x09, 0x0A, 0x0D, *range(0x20, 0x7F), *range(0x80, 0xC0), 0xC3, 0xC4, 0xC5])
-_MAX_CHUNKS = 450_000
 
 
 class _Piece(NamedTuple):
@@ -53,11 +52,11 @@ class _Encoder:
     a chunk's are those of its words.  Other texts are encoded as a whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remember: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer, self._remember = Tokenizer.from_file(path), remember
         self._chunks, self._words = _Memory(self._chunk), _Memory(self._word)
         probe = "The cat's 12 \u00c9\u00e0-b,\n\tnew  Ab <x y ''s?!"
         self._by_chunk = b"".join(map(self._chunk, probe.lower().split())) == self._whole(probe)
@@ -74,15 +73,15 @@ class _Encoder:
     def __call__(self, text: str) -> bytes:
         if not self._by_chunk or "<|" in text or "\u0130" in text or text.encode().translate(None, _PLAIN):
             return self._whole(text)
-        if len(self._chunks) > _MAX_CHUNKS:
+        if len(self._chunks) > self._remember:
             self._chunks.clear()
             self._words.clear()
         return b"".join(map(self._chunks.__getitem__, text.lower().split()))
 
 
 @functools.cache
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(path: str, remember: int) -> _Encoder:
+    return _Encoder(path, remember)
 
 
 def assign(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: float = 1.0) -> list[tuple[int, int, int, int, int]]:
@@ -175,6 +174,7 @@ def pack_documents(
     linear: float = 1.0,
     quadratic: float = 1.0,
     keep_ids: bool = True,
+    remember: int = 450_000,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids.
 
@@ -185,6 +185,10 @@ def pack_documents(
     nothing is shuffled and a mixed input stays mixed.  A null id is kept;
     repeated rows are packed like any other.  An empty table gives an empty
     result.  Columns other than the two named ones are ignored.
+
+    Each Python worker remembers the ids of up to ``remember`` chunks of text
+    from task to task: fewer take less memory and more time, and give the
+    same result.
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
@@ -208,7 +212,7 @@ def pack_documents(
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence, held, size, encode = TaskContext.get().partitionId() << 33, [], 0, _encoder(tokenizer_path)
+        sequence, held, size, encode = TaskContext.get().partitionId() << 33, [], 0, _encoder(tokenizer_path, remember)
         for b in batches:
             for doc, text in zip(b["id"].to_pylist(), b["text"]):
                 ids = encode(text.as_py() or "") + end

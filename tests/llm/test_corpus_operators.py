@@ -176,6 +176,11 @@ def test_packing_is_a_round_trip(docs, none):
     assert packing.pack_documents(none, TOKENIZER, 2).count() == 0
 
 
+def test_packing_is_the_same_with_little_memory(docs):
+    little, enough = [packing.pack_documents(docs, TOKENIZER, 2, capacity=64, remember=n).drop("ids").toPandas() for n in (1, 1000)]
+    assert little.equals(enough)
+
+
 def test_shards_of_equal_bytes(spark, docs, none):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é"), (F.col("id") % 97).cast("int"))).alias("text"))
     got = sharding.balanced_shards(rows, 7).toPandas()
