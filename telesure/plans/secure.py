@@ -109,13 +109,13 @@ def encrypt_columns(spark: SparkSession, folder: str) -> DataFrame:
     return crypto.read_table(spark, path, service)
 
 
-def table_summary(name: str, df: DataFrame, encrypted: DataFrame) -> DataFrame:
-    """Rows, distinct values of the first column and whether any file is encrypted."""
+def table_summary(name: str, df: DataFrame, footers: DataFrame) -> DataFrame:
+    """Rows, distinct values of the first column and whether any column of any file is encrypted."""
     first = df.columns[0]
     counts = df.agg(
         F.count("*").alias("n_rows"), F.count_distinct(F.col(first)).alias("n_distinct_first")
     )
-    flag = encrypted.agg(F.max(F.col("footer") == "encrypted")).scalar()
+    flag = footers.agg(F.max("encrypted")).scalar()
     return counts.select(
         F.lit(name).alias("table_name"),
         "n_rows",
@@ -133,7 +133,7 @@ def mixed_table_summary(
     parts = []
     for name, path in paths.items():
         df = crypto.read_table(spark, path, service)
-        parts.append(table_summary(name, df, crypto.audit_files(spark, path, None)))
+        parts.append(table_summary(name, df, crypto.file_footers(spark, path)))
     return reduce(DataFrame.unionByName, parts)
 
 

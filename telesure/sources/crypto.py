@@ -257,32 +257,38 @@ _FOOTER_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("footer", T.StringType()),
         T.StructField("footer_rows", T.LongType()),
+        T.StructField("encrypted", T.BooleanType()),
     ]
 )
 
 
 def _footer_kinds(batches):
     for pdf in batches:
-        kinds, rows = [], []
+        kinds, rows, encrypted = [], [], []
         for p in pdf["path"]:
             kind = _footer_kind(p)
+            n, signed = _plain_footer(p) if kind == "plain" else (None, False)
             kinds.append(kind)
-            rows.append(_plain_footer_rows(p) if kind == "plain" else None)
+            rows.append(n)
+            encrypted.append(kind == "encrypted" or signed)
         yield pd.DataFrame(
-            {"path": pdf["path"], "footer": kinds, "footer_rows": pd.array(rows, dtype="Int64")}
+            {"path": pdf["path"], "footer": kinds, "footer_rows": pd.array(rows, dtype="Int64"), "encrypted": encrypted}
         )
 
 
-def _plain_footer_rows(uri: str) -> int | None:
-    """Row count from a plain footer (no credentials needed); None if unreadable."""
+def _plain_footer(uri: str) -> tuple[int | None, bool]:
+    """Row count from a plain footer (no credentials needed; None if unreadable)
+    and whether columns are encrypted: such a footer is followed by a signature."""
     import pyarrow.parquet as pq
 
     try:
         fs, p = pafs.FileSystem.from_uri(uri if "://" in uri else "file://" + local_path(uri))
         with fs.open_input_file(p) as fh:
-            return int(pq.ParquetFile(fh).metadata.num_rows)
+            metadata = pq.ParquetFile(fh).metadata
+            footer_bytes = int.from_bytes(fh.read_at(4, fh.size() - 8), "little")
+            return int(metadata.num_rows), footer_bytes > metadata.serialized_size
     except Exception:
-        return None
+        return None, False
 
 
 def _footer_kind(uri: str) -> str:
@@ -314,6 +320,13 @@ def is_refusal(spark: SparkSession, error: Exception) -> bool:
     return "KeyAccessDenied" in f"{error}{causes}"
 
 
+def file_footers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per data file: path, footer kind, footer_rows (of plain footers) and
+    whether any of its columns is encrypted."""
+    paths = spark.read.format("binaryFile").load(folder).select("path")
+    return paths.mapInPandas(_footer_kinds, _FOOTER_SCHEMA)
+
+
 def audit_files(spark: SparkSession, folder: str, service: KeyService | None = None) -> DataFrame:
     """One row per data file of a table folder: name, size, footer kind and
     row count (null when the footer cannot be read with these credentials).
@@ -324,7 +337,7 @@ def audit_files(spark: SparkSession, folder: str, service: KeyService | None = N
     row counts from a scan that skips files it cannot read.
     """
     listing = spark.read.format("binaryFile").load(folder).select("path", "length")
-    kinds = listing.select("path").mapInPandas(_footer_kinds, _FOOTER_SCHEMA)
+    kinds = file_footers(spark, folder)
     reader = spark.read.option("ignoreCorruptFiles", "true").option("mergeSchema", "true")
     if service is not None:
         ensure_key_client(spark)

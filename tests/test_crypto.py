@@ -11,6 +11,8 @@ import tempfile
 import pytest
 
 from telesure import schemas
+from telesure.operators import keys
+from telesure.plans import secure
 from telesure.sources import crypto
 
 # Made up for the test: a key store with one good key, one short key and one
@@ -168,3 +170,17 @@ def test_audit_counts_an_empty_plain_file(spark):
     spark.range(0, 0).coalesce(1).write.mode("append").parquet(folder)
     rows = sorted(r["n_rows"] for r in crypto.audit_files(spark, folder).collect())
     assert rows == [0, 5]
+
+
+def test_encrypted_columns_show_under_a_plain_footer(spark, key_store):
+    folder = tempfile.mkdtemp(prefix="footers-")
+    key_id, token = keys.pick_grant(spark.read.parquet(key_store))
+    svc = crypto.KeyService(key_store, token)
+    crypto.ensure_key_client(spark)
+    options = crypto.encryption_options(svc, key_id, columns=["b"], plaintext_footer=True)
+    rows = spark.range(5).selectExpr("id", "id * 2 as b")
+    rows.write.options(**options).parquet(f"{folder}/columns")
+    rows.write.parquet(f"{folder}/plain")
+    paths = {name: f"{folder}/{name}" for name in ("columns", "plain")}
+    got = {r["table_name"]: (r["n_rows"], r["encrypted"]) for r in secure.mixed_table_summary(spark, paths, svc).collect()}
+    assert got == {"columns": (5, True), "plain": (5, False)}
