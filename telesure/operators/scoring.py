@@ -14,7 +14,8 @@ Percentages are weighted by event count, each ``EventID`` counting once:
 Without the headlight metric all statistics come from one hash aggregation
 after removing copies (two shuffles, the second over partial aggregates
 only).  With it, the statistics ride along the block-wise run detection of
-:mod:`telesure.operators.sequences`, still one full shuffle of the events.
+:mod:`telesure.operators.sequences`: the events are shuffled twice, first to
+remove copies, then by vehicle and block.
 """
 
 from __future__ import annotations
@@ -49,13 +50,16 @@ def _pct(count: str, total: str = "n_events") -> Column:
     return (F.col(count) / F.col(total)) * F.lit(100.0)
 
 
+def _speeding_pct() -> Column:
+    mean = (F.col("sum_excess") / F.col("n_speeding")) * F.lit(100.0)
+    return F.when(F.col("n_speeding") > 0, mean).otherwise(F.lit(0.0)).alias("speeding_pct")
+
+
 def _finish(df: DataFrame, keys: Sequence[str], headlights: str | None) -> DataFrame:
     out = [
         *keys,
         F.col("n_events").cast("long").alias("n_events"),
-        F.when(F.col("n_speeding") > 0, (F.col("sum_excess") / F.col("n_speeding")) * F.lit(100.0))
-        .otherwise(F.lit(0.0))
-        .alias("speeding_pct"),
+        _speeding_pct(),
         _pct("n_wrong_gear").alias("wrong_gear_pct"),
         _pct("n_late_night").alias("late_night_pct"),
         F.col("n_speeding").cast("long").alias("n_speeding"),
@@ -118,16 +122,26 @@ def vehicle_stats(telemetry: DataFrame, *, block_width: int = S.DEFAULT_BLOCK_WI
     )
 
 
+def _vehicle_sums(telemetry: DataFrame, columns: Sequence[str], *names: str) -> DataFrame:
+    """Sums of the named terms per vehicle; only ``columns`` are read and shuffled."""
+    terms = _event_terms(None)
+    events = distinct_events(telemetry, [*VEHICLE, *columns])
+    return events.groupBy(*VEHICLE).agg(*[F.sum(terms[n]).alias(n) for n in ("n_events", *names)])
+
+
 def speeding_pct(telemetry: DataFrame) -> DataFrame:
-    return driving_stats(telemetry).select("AutoID", "speeding_pct", "n_speeding")
+    sums = _vehicle_sums(telemetry, [R.SPEED, R.LIMIT], "n_speeding", "sum_excess")
+    return sums.select("AutoID", _speeding_pct(), "n_speeding")
 
 
 def wrong_gear_pct(telemetry: DataFrame) -> DataFrame:
-    return driving_stats(telemetry).select("AutoID", "wrong_gear_pct")
+    sums = _vehicle_sums(telemetry, [R.SPEED, R.GEAR], "n_wrong_gear")
+    return sums.select("AutoID", _pct("n_wrong_gear").alias("wrong_gear_pct"))
 
 
 def late_night_pct(telemetry: DataFrame) -> DataFrame:
-    return driving_stats(telemetry).select("AutoID", "late_night_pct")
+    sums = _vehicle_sums(telemetry, [R.TS], "n_late_night")
+    return sums.select("AutoID", _pct("n_late_night").alias("late_night_pct"))
 
 
 def headlight_delay(

@@ -37,6 +37,17 @@ def test_projection_pruned(spark, small_dir):
     assert "latitude" not in scan and "JourneyID" not in scan and "vehicle_speed" in scan
 
 
+def test_a_metric_reads_only_its_columns(spark, small_dir):
+    t = load(spark, small_dir, "telemetry")
+    for metric, unused in (
+        (scoring.speeding_pct, ("timastamp", "transmission_gear_position")),
+        (scoring.wrong_gear_pct, ("timastamp",)),
+        (scoring.late_night_pct, ("vehicle_speed", "transmission_gear_position")),
+    ):
+        schema = re.search(r"ReadSchema: [^\n]*", _plan(metric(t))).group(0)
+        assert not any(c in schema for c in unused), schema
+
+
 def test_runs_never_window_over_a_whole_vehicle(spark, small_dir):
     t = load(spark, small_dir, "telemetry")
     plan = _plan(scoring.vehicle_stats(t))
