@@ -4,7 +4,8 @@ Each half of the vectors has a codebook of its own, and the pairs of a
 centroid of either half are the cells of a grid.  A vector visits cells in
 the order of their distance, the sum of the distances of its halves, as far
 as is needed to meet near-duplicates with the target recall.  Vectors that
-meet in a cell are compared exactly.
+meet in a cell are compared exactly.  Vectors of each length have a grid of
+their own.
 """
 
 from __future__ import annotations
@@ -97,42 +98,54 @@ def similar_vectors(
     Vectors are linked when their cosine, in double precision, reaches the
     ``threshold``.  ``n_links`` counts the other rows linked directly,
     ``component_id`` is the smallest id that links lead to.  Vectors that are
-    null or zero, hold a null or non-finite component, or differ in length
-    from the longest, are linked to nothing.  The codebooks are fitted on at
-    most ``max_sample`` vectors, all vectors are indexed.  Repeated rows are
-    linked to each other.  Other columns are ignored.
+    null or zero, or hold a null or non-finite component, are linked to
+    nothing, the others only to vectors of their length.  The codebooks are
+    fitted on at most ``max_sample`` vectors of a length, all vectors are
+    indexed.  Repeated rows are linked to each other.  Other columns are
+    ignored.
     """
     v = F.col(vector_col).cast("array<double>")
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     finite = v.isNotNull() & (F.size(v) > 0) & ~bad & F.exists(v, lambda x: x != 0)
     members = vectors.select(F.col(id_col).cast("long").alias("id"), F.when(F.coalesce(finite, F.lit(False)), v).alias("vector"))
-    longest = members.agg(F.max(F.size("vector"))).first()[0] or 0
-    same_length = F.when(F.size("vector") == longest, F.col("vector"))
-    members = members.select("id", same_length.alias("vector")).withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    members = members.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     distinct = members.where("node is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
-    distinct = write_stage(distinct, "vectors")
-    n = distinct.count()
+    distinct = write_stage(distinct.withColumn("length", F.size("vector")), "vectors")
+    sizes = sorted((r[0], r[1]) for r in distinct.groupBy("length").count().collect())
     ids = members.select("id", "node")
-    if not n:
+    if not sizes:
         return ids.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
 
-    # A hash picks the sample, so it is the same in every run.
-    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= (max_sample << 20) // n).select("vector").limit(max_sample).toPandas()
-    sample = _unit(np.array((sample["vector"].tolist() or distinct.select("vector").head()), float).reshape(-1, longest))
-    grid = fit_grid(sample, max(1, n // cell_rows), threshold, recall)
+    grids, first_cell, cells_before = {}, {}, 0
+    for length, n in sizes:
+        if n < 2 * cell_rows:  # a single cell
+            grids[length] = Grid(np.zeros((1, length // 2)), np.zeros((1, length - length // 2)), 1)
+        else:
+            # A hash picks the sample, so it is the same in every run.
+            same = distinct.where(F.col("length") == length)
+            sample = same.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) <= (max_sample << 20) // n).select("vector").limit(max_sample).toPandas()
+            sample = _unit(np.array((sample["vector"].tolist() or same.select("vector").head()), float).reshape(-1, length))
+            grids[length] = fit_grid(sample, n // cell_rows, threshold, recall)
+        first_cell[length] = cells_before
+        cells_before += len(grids[length].left) * len(grids[length].right)
+    visits = max(g.visits for g in grids.values())
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for lo in range(0, len(b["node"]), 4096):
-                part = b.slice(lo, 4096)
-                x = _unit(part["vector"].flatten().to_numpy().reshape(-1, longest))
-                cells = nearest_cells(x, grid, grid.visits)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(cells.reshape(-1)), grid.visits).cast(pa.list_(pa.int64()))
-                payload = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), longest).cast(pa.list_(pa.float64()))
-                yield pa.record_batch({"node": part["node"], "copies": part["copies"], "keys": lists, "payload": payload})
+            lengths = b["length"].to_numpy()
+            for length in np.unique(lengths).tolist():
+                same, grid = b.filter(pa.array(lengths == length)), grids[length]
+                for lo in range(0, len(same["node"]), 4096):
+                    part = same.slice(lo, 4096)
+                    x = _unit(part["vector"].flatten().to_numpy().reshape(-1, length))
+                    cells = first_cell[length] + nearest_cells(x, grid, grid.visits)
+                    cells = np.pad(cells, ((0, 0), (0, visits - grid.visits)), "edge")  # every row needs as many keys
+                    lists = pa.FixedSizeListArray.from_arrays(pa.array(cells.reshape(-1)), visits).cast(pa.list_(pa.int64()))
+                    payload = pa.FixedSizeListArray.from_arrays(pa.array(x.reshape(-1)), length).cast(pa.list_(pa.float64()))
+                    yield pa.record_batch({"node": part["node"], "copies": part["copies"], "keys": lists, "payload": payload})
 
     indexed = write_stage(distinct.mapInArrow(index, "node long, copies long, keys array<long>, payload array<double>"), "cells")
-    rows = indexed.join(meetings(indexed.select("node", F.explode("keys").alias("key"))), "node")
+    rows = indexed.join(meetings(indexed.select("node", F.explode(F.array_distinct("keys")).alias("key"))), "node")
 
     def near(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         x = values.reshape(len(offsets) - 1, -1)

@@ -146,6 +146,15 @@ def test_similar_vectors(spark):
     assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_are_linked_within_their_length(spark):
+    rng = np.random.default_rng(1)
+    x = [rng.normal(size=n) for n in (8,) * 150 + (9, 1)]
+    rows = [(i, (v * k).tolist()) for k in (1, 2) for i, v in enumerate(x, 1000 * k)] + [(5000, [1.0] * 10)]
+    got = {r["vec_id"]: r for r in embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert len(got) == len(rows) and got[5000]["n_links"] == 0
+    assert all(got[i + 1000]["n_links"] >= 1 and got[i + 1000]["component_id"] <= i < 2000 and not got[i + 1000]["kept"] for i in range(1000, 1152))
+
+
 def test_mix_stays_within_a_block_of_each_share(spark, docs, none):
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
     slots = mixing.schedule({s: int(w) * 10 for s, w in weights.items()})
