@@ -3,15 +3,18 @@
 Documents of a source form blocks.  With weight w, block k of a source is
 released at slot floor(k / w) and due by slot ceil((k + 1) / w).  Each slot
 goes to the released block with the earliest deadline, which keeps every
-source within one block of its share at any time.  Weights are multiples of
-1 / period, so one period is scheduled and then repeats: the plan's size
-depends on the number of sources, not on the number of documents.
+source within one block of its share at any time.  The weights are exact
+fractions and the whole run is scheduled, so no rounding adds up.  The plan
+holds a number per block; larger blocks make it smaller.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from array import array
 from collections.abc import Mapping
-from typing import NamedTuple
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -21,61 +24,32 @@ from pyspark.sql import functions as F
 _Source = str | None
 
 
-class _Phase(NamedTuple):
-    first_block: int
-    first_slot: int
-    slots: np.ndarray  # of the source's blocks within one period
-    period: int
-
-
-def _shares(weights: dict[_Source, float], period: int) -> dict[_Source, int]:
-    """Whole slots of a period for each source, one at least, by largest remainder."""
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: period - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def schedule(shares: dict[_Source, int]) -> dict[_Source, np.ndarray]:
-    """Slots of each source in one period of sum(shares) slots, earliest deadline first."""
-    period = sum(shares.values())
-    names = sorted(shares, key=str)
-    n = np.array([shares[s] for s in names], np.int64)
-    done = np.zeros(len(n), np.int64)
-    slots: list[list[int]] = [[] for _ in names]
-    for t in range(period):
-        released = (done * period // n <= t) & (done < n)
-        due = np.where(released, -(-(done + 1) * period // n), np.iinfo(np.int64).max)
-        s = int(np.argmin(due))
-        slots[s].append(t)
-        done[s] += 1
-    return {s: np.array(x, np.int64) for s, x in zip(names, slots)}
-
-
-def plan_mix(blocks: Mapping[_Source, int], weights: Mapping[_Source, float], min_period: int = 1000) -> dict[_Source, list[_Phase]]:
-    """Phases of each source; when a source ends, the others share its slots by their weights."""
-    left = {s: n for s, n in blocks.items() if n}
-    out: dict[_Source, list[_Phase]] = {s: [] for s in left}
-    used, slot = dict.fromkeys(left, 0), 0
+def plan_mix(blocks: Mapping[_Source, int], weights: Mapping[_Source, float]) -> dict[_Source, np.ndarray]:
+    """Slot of each block of each source; when a source ends, the others share its slots by their weights."""
+    left = {s: blocks[s] for s in sorted(blocks, key=lambda s: (s is not None, s or "")) if blocks[s]}
+    slots = {s: array("q") for s in left}
+    slot = 0
     while left:
-        period = max(min_period, 8 * len(left))
-        slots = schedule(_shares({s: weights[s] for s in left}, period))
-
-        def slot_of(s: _Source, k: int) -> int:
-            return k // len(slots[s]) * period + int(slots[s][k % len(slots[s])])
-
-        end = min(slot_of(s, n - 1) for s, n in left.items()) + 1
-        for s in list(left):
-            out[s].append(_Phase(used[s], slot, slots[s], period))
-            taken = end // period * len(slots[s]) + int(np.searchsorted(slots[s], end % period))
-            used[s], left[s] = used[s] + taken, left[s] - taken
-            if not left[s]:
-                del left[s]
-        slot += end
-    return out
+        names = list(left)
+        exact = [Fraction(weights[s]) for s in names]
+        scale = math.lcm(*(w.denominator for w in exact))
+        whole = [int(w * scale) for w in exact]
+        total, first, done = sum(whole), slot, [0] * len(names)
+        # Each source has its next block in one of the two heaps.
+        released, later = [(-(-total // w), i) for i, w in enumerate(whole)], []
+        heapq.heapify(released)
+        while True:
+            while later and later[0][0] <= slot - first:
+                i = heapq.heappop(later)[1]
+                heapq.heappush(released, (-(-(done[i] + 1) * total // whole[i]), i))
+            i = heapq.heappop(released)[1]
+            slots[names[i]].append(slot)
+            slot, done[i] = slot + 1, done[i] + 1
+            if done[i] == left[names[i]]:
+                break
+            heapq.heappush(later, (done[i] * total // whole[i], i))
+        left = {s: left[s] - n for s, n in zip(names, done) if left[s] > n}
+    return {s: np.array(x, np.int64) for s, x in slots.items()}
 
 
 def mix_sources(
@@ -120,13 +94,7 @@ def mix_sources(
     def slot_of(s: pd.Series, block: pd.Series) -> pd.Series:
         out = np.zeros(len(s), np.int64)
         for name, at in s.groupby(s, dropna=False).indices.items():
-            phases = plan[None if pd.isna(name) else name]
-            k = block.to_numpy()[at]
-            which = np.searchsorted([p.first_block for p in phases], k, "right") - 1
-            for i in np.unique(which):
-                p, m = phases[i], which == i
-                turn, nth = np.divmod(k[m] - p.first_block, len(p.slots))
-                out[at[m]] = p.first_slot + turn * p.period + p.slots[nth]
+            out[at] = plan[None if pd.isna(name) else name][block.to_numpy()[at]]
         return pd.Series(out)
 
     hashable = [c for c, kind in docs.dtypes if c in columns and "map<" not in kind]

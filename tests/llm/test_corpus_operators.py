@@ -157,7 +157,7 @@ def test_vectors_are_linked_within_their_length(spark):
 
 def test_mix_stays_within_a_block_of_each_share(spark, docs, none):
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
-    slots = mixing.schedule({s: int(w) * 10 for s, w in weights.items()})
+    slots = mixing.plan_mix({s: int(w) * 10 for s, w in weights.items()}, weights)
     for s, w in weights.items():
         done = np.searchsorted(slots[s], np.arange(101))
         assert (np.abs(done - np.arange(101) * w / 10) < 1).all()
@@ -170,6 +170,21 @@ def test_mix_stays_within_a_block_of_each_share(spark, docs, none):
     assert mixing.in_mixed_order(docs).columns == docs.columns
 
 
+def test_uneven_weights_hold_over_a_long_mix(spark):
+    weights = {"a": 9.0, "b": 1.0, "c": 0.001, None: 1 / 3}
+    source = F.when(F.col("id") % 40 < 33, "a").when(F.col("id") % 40 < 38, "b").when(F.col("id") % 40 < 39, "c")
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    got = mixing.mix_sources(rows, weights, block_docs=1).toPandas().sort_values("mix_slot")
+    assert (got.mix_slot.to_numpy() == np.arange(40_000)).all()
+    names = [None if s != s else s for s in got.source]
+    last = {s: i for i, s in enumerate(names)}
+    end = min(last.values()) + 1  # until the first source ends
+    assert end > 20_000
+    for s, w in weights.items():
+        done = np.cumsum([name == s for name in names[:end]])
+        assert (np.abs(done - np.arange(1, end + 1) * w / sum(weights.values())) < 1).all()
+
+
 def test_packing_is_a_round_trip(docs, none):
     from tokenizers import Tokenizer
 
