@@ -13,7 +13,7 @@ from telesure.llm.common import write_stage
 from telesure.llm.copies import drop_copies
 from telesure.llm.jaccard import drop_similar
 from telesure.llm.jobs import tokenizer_path, training_labels
-from telesure.llm.mixing import in_mixed_order
+from telesure.llm.mixing import mix_sources
 from telesure.llm.packing import pack_documents
 from telesure.llm.quality import drop_bad, fit_quality
 from telesure.session import load
@@ -35,17 +35,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes the sources."""
-    return in_mixed_order(docs)
+    """All documents, with their places (mix_slot, mix_offset) in an order that mixes the sources."""
+    return mix_sources(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 4096.
+    """Token ids of all documents in sequences of 4096, in the order of the mix.
 
+    Files are not read in the order of their rows, so the places are sorted.
     The workers of the other stages live on, so the encoder gets less memory
     than it would have alone.
     """
-    return pack_documents(docs, tokenizer_path(), end_id=2, remember=150_000)
+    return pack_documents(docs.orderBy("mix_slot", "mix_offset"), tokenizer_path(), end_id=2, remember=150_000)
 
 
 STAGES = [

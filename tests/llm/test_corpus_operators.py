@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from telesure.llm import copies, embeddings, jaccard, licenses, mixing, packing, passages, quality, sharding, suffixes
+from telesure.llm.common import write_stage
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, node string, text_hash int, score double, bucket int"
@@ -205,6 +207,34 @@ def test_packing_is_the_same_with_little_memory(docs):
     assert little.equals(enough)
 
 
+def test_packing_follows_the_mix_over_files_of_unequal_size(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "tokenizer_path", lambda: TOKENIZER)
+    source = F.when(F.col("id") < 1200, "a").when(F.col("id") < 1500, "b").otherwise("c")
+    text = F.repeat(F.sha2(F.col("id").cast("string"), 256), (F.col("id") / 100).cast("int"))
+    rows = spark.range(1600).select(F.col("id").alias("doc_id"), text.alias("text"), source.alias("source"))
+    slots = {r["doc_id"]: r["mix_slot"] for r in mixing.mix_sources(rows).collect()}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "64k",
+        "spark.sql.files.openCostInBytes": "1",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        mixed = write_stage(corpus_pipeline.mixed_sources(spark, rows, ""), "mixed")
+        got = corpus_pipeline.packed(spark, mixed, "").select("doc_id", "sequence_id").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tasks = defaultdict(list)
+    for r in got:
+        tasks[r["sequence_id"] >> 33].append(slots[r["doc_id"]])
+    parts = [tasks[t] for t in sorted(tasks)]
+    assert len(parts) > 1 and {r["doc_id"] for r in got} == set(range(1600))
+    assert all(max(a) <= min(b) for a, b in zip(parts, parts[1:]))
+
+
 def test_shards_of_equal_bytes(spark, docs, none):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é"), (F.col("id") % 97).cast("int"))).alias("text"))
     got = sharding.balanced_shards(rows, 7).toPandas()
