@@ -1,8 +1,9 @@
 """Licence notices in texts, found by an exact set-similarity join.
 
 A block of text meets a template when it holds at least a given share of the
-template's distinct words within as many consecutive words as the template
-has.  Words are ordered from rare to frequent over all documents.  A block
+template's distinct words.  It is a few words longer than the template, so
+that a notice may hold words of its own.  Words are ordered from rare to
+frequent over all documents.  A block
 that lacks all of a template's first few words in this order cannot reach
 the share any more (prefix filter), nor can one whose rarest common word
 stands too late in it (positional filter), so only blocks around such words
@@ -66,12 +67,19 @@ def _row_key(id_col: str, text: Column) -> Column:
 
 
 def license_blocks(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    templates: Mapping[str, str] = TEMPLATES,
+    containment: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    slack: int = 6,
 ) -> DataFrame:
     """One row per block of text that meets a template: row, template, label, start, n_words, containment.
 
     ``row`` holds the id and a hash of the text, ``start`` counts the text's
-    words from 0.  Overlapping blocks are all reported, repeated rows once.
+    words from 0.  A block has ``slack`` words more than the template, fewer
+    at the end of a text.  Overlapping blocks are all reported, repeated rows
+    once.
     """
     distinct = {t: list(dict.fromkeys(t.split())) for t in templates}
     vocabulary = sorted({w for words in distinct.values() for w in words})
@@ -84,7 +92,7 @@ def license_blocks(
         needed = math.ceil(containment * len(words) - 1e-9)
         for i, w in enumerate(ordered[: len(words) - needed + 1]):
             if w in frequency:
-                table.append((w, t, templates[t], words, len(t.split()), needed, ordered[:i]))
+                table.append((w, t, templates[t], words, len(t.split()) + slack, needed, ordered[:i]))
     rare = sorted({r[0] for r in table})
     reach = max((r[4] for r in table), default=1) - 1
     # Only the words around a rare template word are kept, so a long text stays small.
@@ -133,13 +141,15 @@ def scan_licenses(
     containment: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    slack: int = 6,
 ) -> DataFrame:
     """One row per input row with its licence phrases and the labels of the templates it meets.
 
     Columns: doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their smallest and largest start, else null), base_labels,
     labels (with those of templates), score (largest containment; 1 with a
-    phrase, 0 with nothing).  Labels are sorted and joined by commas, empty
+    phrase, 0 with nothing).  A notice may hold up to ``slack`` words between
+    those of its template.  Labels are sorted and joined by commas, empty
     without any.  Null texts count as empty; null ids and repeated rows stay.
     Columns other than the two named ones are ignored.
     """
@@ -162,7 +172,7 @@ def scan_licenses(
         F.array_max(places).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct(F.coalesce(F.transform("found", lambda x: x["label"]), _strings([])))).alias("base"),
     )
-    met = license_blocks(docs, templates, containment, id_col, text_col)
+    met = license_blocks(docs, templates, containment, id_col, text_col, slack)
     met = met.groupBy("row").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     both = rows.alias("r").join(met.alias("m"), F.expr("r.row <=> m.row"), "left")
     return both.select(

@@ -262,6 +262,25 @@ def test_license_phrases_and_notices(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_license_notices_with_words_of_their_own(spark):
+    notices = ["Licensed under the terms of the Apache License, Version 2.0", "Released under the terms of the MIT License"]
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices([*t.split(), "far", "off"], k=40)) for t in licenses.TEMPLATES for _ in range(20)]
+    want = {}
+    for i, text in enumerate(notices + texts):
+        words, found = text.lower().replace(",", "").replace(".", " ").split(), {}
+        for t, label in licenses.TEMPLATES.items():
+            wanted, n = set(t.split()), len(t.split()) + 6
+            best = max(len(wanted & set(words[k : k + n])) for k in range(len(words))) / len(wanted)
+            if best >= 0.8:
+                found[label] = max(best, found.get(label, 0))
+        want[i] = ",".join(sorted(found)), max(found.values(), default=0)
+    docs = spark.createDataFrame(list(enumerate(notices + texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.scan_licenses(docs, phrases={"no such phrase": "none"}).collect()}
+    assert "apache" in got[0][0] and "mit" in got[1][0]
+    assert got == want
+
+
 def test_quality_of_held_out_texts(spark, docs, none):
     good = [" ".join(_words(i, 80)) for i in range(120)]
     bad = [" ".join(w.upper() + "!!" for w in _words(i, 80)) for i in range(200, 320)]
