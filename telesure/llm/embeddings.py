@@ -65,11 +65,13 @@ def fit_grid(sample: np.ndarray, cells: int, threshold: float, recall: float, ma
     """Codebooks for about ``cells`` cells, and the visits that reach the recall.
 
     The visits are measured on partners made for the sample at exactly the
-    threshold, the hardest pairs to find.
+    threshold, moved towards other sampled vectors: where the data vary in few
+    directions, such pairs are harder to find than those with noise in all.
     """
     rng = np.random.default_rng(11)
     size, half = max(1, round(cells**0.5)), sample.shape[1] // 2
-    noise = rng.normal(size=sample.shape)
+    # The tiny part matters only where the other vector is the same.
+    noise = sample[rng.permutation(len(sample))] - sample + 1e-6 * rng.normal(size=sample.shape)
     noise -= (noise * sample).sum(1)[:, None] * sample
     noise /= np.maximum(np.linalg.norm(noise, axis=1), 1e-12)[:, None]
     partner = threshold * sample + (1 - threshold**2) ** 0.5 * noise

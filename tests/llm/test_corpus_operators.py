@@ -148,6 +148,18 @@ def test_similar_vectors(spark):
     assert embeddings.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_near_vectors_of_low_rank_meet_in_many_cells():
+    rng = np.random.default_rng(2)
+    basis = np.linalg.qr(rng.normal(size=(384, 24)))[0].T
+    x, noise = rng.normal(size=(2, 6000, 24))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    noise -= (noise * x).sum(1)[:, None] * x
+    noise /= np.linalg.norm(noise, axis=1)[:, None]
+    grid = embeddings.fit_grid(x[:4000] @ basis, 256, 0.95, 0.999)
+    mine, other = (embeddings.nearest_cells(y @ basis, grid, grid.visits) for y in (x[4000:], (0.95 * x + (1 - 0.95**2) ** 0.5 * noise)[4000:]))
+    assert (mine[:, :, None] == other[:, None, :]).any((1, 2)).mean() >= 0.995
+
+
 def test_vectors_are_linked_within_their_length(spark):
     rng = np.random.default_rng(1)
     x = [rng.normal(size=n) for n in (8,) * 150 + (9, 1)]
