@@ -102,22 +102,19 @@ def assign(lengths: list[int], capacity: int, linear: float = 1.0, quadratic: fl
     cost = lambda n: linear * n + quadratic * n * n / capacity
     used = dict.fromkeys(range(sequence, sequence + sum(x[0] for x in rest) // capacity), 0)
     cheapest = [(0.0, s) for s in used]
+    waiting: list[tuple[int, float, int]] = []  # by use, until a piece fits; pieces only get smaller
     left = []
     for n, d, start in rest:
-        full = []
-        while cheapest and used[cheapest[0][1]] + n > capacity:
-            full.append(heapq.heappop(cheapest))
-            if len(full) == 16:  # the room is in small gaps: cut the piece below
-                break
-        if cheapest and used[cheapest[0][1]] + n <= capacity:
+        while waiting and waiting[0][0] + n <= capacity:
+            _, c, s = heapq.heappop(waiting)
+            heapq.heappush(cheapest, (c, s))
+        if cheapest:
             c, s = heapq.heappop(cheapest)
             out.append((d, start, n, s, used[s]))
             used[s] += n
-            heapq.heappush(cheapest, (c + cost(n), s))
+            heapq.heappush(waiting, (used[s], c + cost(n), s))
         else:
             left.append((n, d, start))
-        for x in full:
-            heapq.heappush(cheapest, x)
     gaps = sorted((s for s in used if used[s] < capacity), key=lambda s: used[s])
     for n, d, start in left:
         while n:

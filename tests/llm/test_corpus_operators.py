@@ -214,6 +214,24 @@ def test_packing_is_a_round_trip(docs, none):
     assert packing.pack_documents(none, TOKENIZER, 2).count() == 0
 
 
+def test_documents_are_cut_only_when_no_sequence_has_room():
+    rng = random.Random(6)
+    for _ in range(30):
+        # Many cheap sequences fill up with middling pieces while costlier ones keep room.
+        lengths = [rng.choice([40, 45, 60, 70, 75]) for _ in range(60)] + [rng.randint(1, 30) for _ in range(90)]
+        lengths.append(100 - sum(lengths) % 100)
+        pieces = packing.assign(lengths, 100)
+        room, costs, whole = [100] * (sum(lengths) // 100), [0.0] * (sum(lengths) // 100), 0
+        for n in sorted((n for n in lengths if n < 100), reverse=True):
+            fits = [s for s in range(len(room)) if room[s] >= n]
+            if fits:
+                s = min(fits, key=lambda s: (costs[s], s))
+                room[s], costs[s], whole = room[s] - n, costs[s] + n + n * n / 100, whole + 1
+        assert sum(0 < n == lengths[d] < 100 for d, _, n, _, _ in pieces) >= whole
+        assert sorted((d, i) for d, start, n, _, _ in pieces for i in range(start, start + n)) == [(d, i) for d, n in enumerate(lengths) for i in range(n)]
+        assert sorted((s, i) for _, _, n, s, at in pieces for i in range(at, at + n)) == [(s, i) for s in range(len(room)) for i in range(100)]
+
+
 def test_packing_is_the_same_with_little_memory(docs):
     little, enough = [packing.pack_documents(docs, TOKENIZER, 2, capacity=64, remember=n).drop("ids").toPandas() for n in (1, 1000)]
     assert little.equals(enough)
