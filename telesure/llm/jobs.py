@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telesure.llm.copies import exact_copies
+from telesure.llm.divergence import source_divergence
 from telesure.llm.embeddings import similar_vectors
 from telesure.llm.jaccard import similar_texts
 from telesure.llm.licenses import scan_licenses
@@ -21,7 +22,9 @@ from telesure.llm.passages import remove_passages
 from telesure.llm.quality import fit_quality, score_quality
 from telesure.llm.sharding import balanced_shards
 from telesure.llm.suffixes import remove_repeats
-from telesure.session import load
+from telesure.llm.warc import read_archives, write_archives
+from telesure.llm.whitening import whiten
+from telesure.session import load, new_work_path
 
 #: A tokenizer whose words never join over white space; its folder comes from TOKENIZER_DIR.
 TOKENIZER = "word_bpe_49k.json"
@@ -99,3 +102,36 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words that occur more than once."""
     return remove_passages(load(spark, folder, "documents"), keep_text=False).drop("kept")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's shares of the eight leading components, whitened.
+
+    Entries are taken in whole steps of 1/1024, so that sums are exact.
+    Vectors with null or non-finite entries are left out.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    vectors = load(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("embedding"))
+    exact = F.col("deviation")
+    # From about three million rows on, the sum of squares may need more than 64 bits.
+    return whiten(vectors).withColumn("exact_deviation", exact).withColumn("deviation", exact.try_cast("long"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from the WARC archives that the pages are written to."""
+    records = read_archives(write_archives(load(spark, folder, "pages"), new_work_path(spark, "warc")))
+    page = lambda uri: F.regexp_extract(uri, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+    return records.select(
+        page("record_uri").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to_uri").alias("refers_to"),
+        "intact",
+    )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and in which."""
+    return source_divergence(load(spark, folder, "documents"))
