@@ -73,3 +73,19 @@ def pick_grant(key_grants: DataFrame, exclude_keys: tuple[int, ...] = ()) -> tup
     if row is None:
         raise ValueError("the key store holds no usable key with an unrevoked grant")
     return int(row["key_id"]), row["token"]
+
+
+def active_keys(key_grants: DataFrame, as_of: dt.datetime) -> list[tuple[int, str]]:
+    """Usable keys in ascending order, each with the smallest token that may use it at ``as_of``.
+
+    A key is usable with valid AES material and a grant in force.  Only ids
+    and tokens reach the driver, and a key store holds few of them.
+    """
+    usable = key_grants.where(active_at(as_of) & material_bytes().isin(*AES_KEY_BYTES))
+    rows = usable.groupBy("key_id").agg(F.min(clean_token()).alias("token")).orderBy("key_id").collect()
+    return [(int(r["key_id"]), r["token"]) for r in rows]
+
+
+def tokens(key_grants: DataFrame) -> list[str]:
+    """All distinct tokens of the key store, without surrounding white space."""
+    return sorted(r["token"] for r in key_grants.select(clean_token().alias("token")).distinct().collect())

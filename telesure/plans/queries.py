@@ -453,6 +453,29 @@ def telemetry_merge(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, path)
 
 
+def telemetry_store_compaction(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
+    """A store filled by telemetry and the uploads of ``n_batches`` periods of arrival, then compacted.
+
+    Returns each day's events and its data files before and after.
+    """
+    from telesure.plans import store
+
+    work = new_work_path(spark, "compacted_store")
+    path = f"{work}/events"
+    store.init_store(load(spark, folder, "telemetry"), path)
+    uploads = upload_batch(spark, folder).withColumn("arrived", F.unix_micros(F.col("received_at").cast("timestamp")))
+    first, last = uploads.agg(F.min("arrived"), F.max("arrived")).first()
+    for i in range(n_batches if first is not None else 0):
+        period = F.floor((F.col("arrived") - first) * n_batches / (last - first + 1)) == i
+        store.merge_events(spark, path, uploads.where(period), f"uploads-{i + 1}")
+    store.files_per_day(spark, path).write.parquet(f"{work}/files_before")
+    store.compact_store(spark, path)
+    events = store.read_rows(spark, path).groupBy("day").agg(F.count("*").alias("n_events"))
+    before = spark.read.parquet(f"{work}/files_before").withColumnRenamed("n_files", "files_before")
+    after = store.files_per_day(spark, path).withColumnRenamed("n_files", "files_after")
+    return events.join(before, "day").join(after, "day")
+
+
 def vehicle_stats_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of telemetry, then upserted with the valid uploads; returns the
     current statistics per vehicle."""
@@ -574,3 +597,9 @@ def check_access(spark: SparkSession, folder: str) -> DataFrame:
     from telesure.plans import secure
 
     return secure.check_access_job(spark, folder, ACCESS_AS_OF)
+
+
+def rotate_table_key(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.rotate_table_key(spark, folder, ACCESS_AS_OF)

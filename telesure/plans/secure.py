@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telesure.operators import keys
-from telesure.plans import fleet
+from telesure.plans import fleet, rotation
 from telesure.session import load, new_work_path, table_path
 from telesure.sources import crypto
 
@@ -232,3 +232,38 @@ def check_access_job(spark: SparkSession, folder: str, as_of: dt.datetime) -> Da
     out = f"{work}/report"
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def rotate_table_key(
+    spark: SparkSession, folder: str, as_of: dt.datetime, old_key_id: int | None = None, new_key_id: int | None = None
+) -> DataFrame:
+    """Store people, vehicles and telemetry under one key, move them to another, and report who reads what.
+
+    One row per table and token: whether the token opened the table before
+    and after the rotation, and how many rows it reads now.  The keys are the
+    two smallest usable ones unless given.
+    """
+    key_store = table_path(folder, "key_grants")
+    grants = spark.read.parquet(key_store)
+    usable = dict(keys.active_keys(grants, as_of))
+    old_key_id = min(usable, default=None) if old_key_id is None else old_key_id
+    new_key_id = min((k for k in usable if k != old_key_id), default=None) if new_key_id is None else new_key_id
+    if old_key_id not in usable or new_key_id not in usable:
+        raise ValueError("a rotation needs two usable keys")
+    old, new = (crypto.KeyService(key_store, usable[k], as_of) for k in (old_key_id, new_key_id))
+
+    target = new_work_path(spark, "rotated_tables")
+    paths = {name: f"{target}/{name}" for name in ("people", "vehicles", "telemetry")}
+    for name, path in paths.items():
+        rotation.store_table(load(spark, folder, name), path, old, old_key_id)
+    services = {token: crypto.KeyService(key_store, token, as_of) for token in keys.tokens(grants) if token}
+    attempts = [(name, token) for name in paths for token in services]
+    before = {(name, token): rotation.can_read(spark, paths[name], services[token]) for name, token in attempts}
+    rotation.rotate_key(spark, list(paths.values()), old, new, new_key_id)
+    rows = []
+    for name, token in attempts:
+        after = rotation.can_read(spark, paths[name], services[token])
+        n_rows = rotation.read_stored(spark, paths[name], services[token]).count() if after else None
+        rows.append((name, token, old_key_id, new_key_id, before[name, token], after, n_rows))
+    schema = "table_name string, token string, old_key_id long, new_key_id long, readable_before boolean, readable_after boolean, n_rows long"
+    return spark.createDataFrame(rows, schema)

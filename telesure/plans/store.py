@@ -18,6 +18,8 @@ folder, skipped by readers of the store).  Both matter at scale:
   batch and the partition overwritten, so re-running a batch -- also after
   a failure between the two writes -- changes nothing.
 
+Every batch adds small files; :func:`compact_store` merges those of the store
+and of its index without a moment in which a row is missing or doubled.
 Readers sum increments per vehicle; :func:`compact_stats` folds all batches
 into one partition when their number grows.
 """
@@ -32,19 +34,14 @@ from pyspark.sql import types as T
 
 from telesure.functions import rules as R
 from telesure.operators.dedup import distinct_events
+from telesure.plans import compaction
 from telesure.schemas import TELEMETRY, TELEMETRY_COLUMNS
+from telesure.session import path_exists
 from telesure.sources import crypto
 
 INITIAL_BATCH = "initial"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _write(df: DataFrame, path: str, service: crypto.KeyService | None, key_id: int | None) -> None:
     writer = df.write.mode("append").partitionBy("day", "ingest_batch")
     if service is not None:
@@ -63,19 +60,24 @@ _INDEX_SCHEMA = T.StructType(
 
 
 def store_schema(extra: list[T.StructField] | None = None) -> T.StructType:
-    """Schema of the store: telemetry columns, any extra columns, then the partitions."""
+    """Schema of the store: telemetry columns, any extra columns, then the partitions.
+
+    ``from_batch`` names the batch that brought a row whose file was compacted.
+    """
     return T.StructType(
         list(TELEMETRY.fields)
         + list(extra or [])
+        + [T.StructField("from_batch", T.StringType())]
         + [T.StructField("day", T.DateType()), T.StructField("ingest_batch", T.StringType())]
     )
 
 
-def _read(
-    spark: SparkSession, path: str, service: crypto.KeyService | None, schema: T.StructType | None = None
+def read_rows(
+    spark: SparkSession, path: str, service: crypto.KeyService | None = None, extra: list[T.StructField] | None = None
 ) -> DataFrame:
-    """A store or index table; with its schema given, an empty table reads as empty."""
-    return crypto.read_table(spark, path, service, schema=schema)
+    """The stored rows with their partition columns; an empty store reads as empty."""
+    rows = crypto.read_table(spark, path, service, schema=store_schema(extra))
+    return rows.where(compaction.is_live(spark, path, "day"))
 
 
 def init_store(
@@ -116,7 +118,7 @@ def _overwrite(df: DataFrame, path: str, parts: list[str], service, key_id) -> N
 
 def _write_index(spark, path: str, batch_id: str, service, key_id) -> None:
     """Index entries of one batch, taken from the store rows it wrote."""
-    rows = _read(spark, path, service, store_schema()).where(F.col("ingest_batch") == F.lit(batch_id))
+    rows = read_rows(spark, path, service).where(F.col("ingest_batch") == F.lit(batch_id))
     ids = rows.select(
         "EventID",
         F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long").alias("blk"),
@@ -138,14 +140,15 @@ def new_events(
 ) -> DataFrame:
     """Rows of ``batch`` (one per EventID) not stored by another batch."""
     rows = batch.select(*(columns or TELEMETRY_COLUMNS), F.to_date("timastamp").alias("day"))
-    if not _exists(spark, _index(path)):
+    if not path_exists(spark, _index(path)):
         return rows
     blk = F.floor(F.col("EventID") / F.lit(INDEX_BLOCK)).cast("long")
     first, last = rows.agg(F.min(blk), F.max(blk)).first()
     if first is None:
         return rows.limit(0)
     known = (
-        _read(spark, _index(path), service, _INDEX_SCHEMA)
+        crypto.read_table(spark, _index(path), service, schema=_INDEX_SCHEMA)
+        .where(compaction.is_live(spark, _index(path), "blk"))
         .where(F.col("blk").between(first, last) & (F.col("ingest_batch") != F.lit(batch_id)))
         .select("EventID")
     )
@@ -165,8 +168,11 @@ def merge_events(
     """Insert the batch's events that are not stored yet (idempotent per batch).
 
     ``batch`` holds one row per EventID with the telemetry columns (and any
-    extra ``columns`` to keep, such as ``received_at``).
+    extra ``columns`` to keep, such as ``received_at``).  A batch that was
+    compacted is complete, so running it again changes nothing.
     """
+    if any(r["ingest_batch"] == batch_id for r in compaction.replaced_partitions(spark, path)):
+        return
     fresh = new_events(spark, path, batch, batch_id, service=service, columns=columns).withColumn(
         "ingest_batch", F.lit(batch_id)
     )
@@ -178,7 +184,38 @@ def merge_events(
 
 def read_store(spark: SparkSession, path: str, service: crypto.KeyService | None = None) -> DataFrame:
     """The stored telemetry, 11 columns."""
-    return _read(spark, path, service, store_schema()).select(*TELEMETRY_COLUMNS)
+    return read_rows(spark, path, service).select(*TELEMETRY_COLUMNS)
+
+
+def compact_store(
+    spark: SparkSession,
+    path: str,
+    *,
+    target_bytes: int = 128 << 20,
+    service: crypto.KeyService | None = None,
+    key_id: int | None = None,
+) -> None:
+    """Merge the small files of the store and of its index; the rows stay the same.
+
+    A merge that stopped before it wrote its index entries gets them first,
+    so that its events are never inserted twice.  Run it between batches.
+    """
+    stored, indexed = (
+        {r[0] for r in compaction.live_files(spark, p, c).select("ingest_batch").distinct().collect()}
+        for p, c in ((path, "day"), (_index(path), "blk"))
+    )
+    for batch_id in stored - indexed:
+        if batch_id is not None and not batch_id.startswith(compaction.PREFIX):
+            _write_index(spark, path, batch_id, service, key_id)
+    options = {"target_bytes": target_bytes, "service": service, "key_id": key_id}
+    compaction.compact(spark, path, "day", ["AutoID", "EventID"], **options)
+    compaction.compact(spark, _index(path), "blk", ["EventID"], **options)
+
+
+def files_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """Per day with stored events: the number of data files that hold them."""
+    files = compaction.file_counts(spark, path, "day")
+    return files.select(F.col("part").cast("date").alias("day"), F.col("n_files").cast("long").alias("n_files"))
 
 
 COMPONENTS = ["n_events", "n_speeding", "sum_excess", "n_wrong_gear", "n_late_night"]
@@ -224,9 +261,11 @@ def _write_increments(spark: SparkSession, store: str, stats: str, batch_id: str
 
 def read_store_batch(spark: SparkSession, store: str, batch_id: str) -> DataFrame:
     """The store rows inserted by one batch."""
+    batch = F.col("ingest_batch")
     return (
-        _read(spark, store, None, store_schema())
-        .where(F.col("ingest_batch") == F.lit(batch_id))
+        read_rows(spark, store)
+        .where((batch == F.lit(batch_id)) | batch.startswith(compaction.PREFIX))
+        .where(F.coalesce("from_batch", batch) == F.lit(batch_id))
         .select(*TELEMETRY_COLUMNS)
     )
 

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Work folders that this run has made.
+_made: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
@@ -44,7 +47,44 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared work folder."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that ``path`` names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it does not exist."""
+    fs, hadoop_path = _file_system(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder inside a work folder that this run has made.
+
+    Any other folder stays, and the answer is False: its owner decides when
+    no reader needs it any more.
+    """
+    if not any(folder.startswith(f"{made}/") for made in _made):
+        return False
+    fs, hadoop_path = _file_system(spark, folder)
+    return fs.delete(hadoop_path, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def table_path(folder: str, name: str) -> str:

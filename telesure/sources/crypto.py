@@ -320,6 +320,24 @@ def is_refusal(spark: SparkSession, error: Exception) -> bool:
     return "KeyAccessDenied" in f"{error}{causes}"
 
 
+def opens(spark: SparkSession, file: str, service: KeyService) -> bool:
+    """Whether the token opens one encrypted file, found by reading its footer; other faults are raised."""
+    ensure_key_client(spark)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    conf = hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
+    for name, value in service.read_options().items():
+        conf.set(name, value)
+    parquet, path = spark.sparkContext._jvm.org.apache.parquet, hadoop.fs.Path(file)
+    try:
+        options = parquet.HadoopReadOptions.builder(conf, path).build()
+        parquet.hadoop.ParquetFileReader.open(parquet.hadoop.util.HadoopInputFile.fromPath(path, conf), options).close()
+    except Exception as e:
+        if not is_refusal(spark, e):
+            raise
+        return False
+    return True
+
+
 def file_footers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per data file: path, footer kind, footer_rows (of plain footers) and
     whether any of its columns is encrypted."""

@@ -89,5 +89,5 @@ def start_ingest(
 
 def read_ingested(spark: SparkSession, table: str, service: crypto.KeyService | None = None) -> DataFrame:
     """The ingested telemetry table with each event's ``received_at``."""
-    schema = store.store_schema([T.StructField("received_at", T.TimestampNTZType())])
-    return crypto.read_table(spark, table, service, schema=schema).select(*TABLE_COLUMNS)
+    received_at = T.StructField("received_at", T.TimestampNTZType())
+    return store.read_rows(spark, table, service, [received_at]).select(*TABLE_COLUMNS)

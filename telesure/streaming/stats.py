@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telesure.functions import rules as R
 from telesure.operators import sequences as S
 from telesure.plans import store
+from telesure.session import path_exists
 from telesure.sources import uploads
 
 WINDOW = "10 minutes"
@@ -195,7 +196,7 @@ def start_headlight_runs(
             near = spark.read.parquet(flags).where(F.col("blk").between(first, last))
             return near.join(blocks, "blk", "left_semi")
 
-        if store._exists(spark, flags):
+        if path_exists(spark, flags):
             fresh = fresh.join(touched().select("EventID"), "EventID", "left_anti")
         fresh.repartitionByRange("blk", "EventID").write.mode("append").partitionBy("blk").parquet(flags)
         annotated = S.annotate(
