@@ -603,3 +603,9 @@ def rotate_table_key(spark: SparkSession, folder: str) -> DataFrame:
     from telesure.plans import secure
 
     return secure.rotate_table_key(spark, folder, ACCESS_AS_OF)
+
+
+def read_granted_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.plans import secure
+
+    return secure.granted_columns_report(spark, folder, ACCESS_AS_OF)

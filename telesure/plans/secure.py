@@ -267,3 +267,42 @@ def rotate_table_key(
         rows.append((name, token, old_key_id, new_key_id, before[name, token], after, n_rows))
     schema = "table_name string, token string, old_key_id long, new_key_id long, readable_before boolean, readable_after boolean, n_rows long"
     return spark.createDataFrame(rows, schema)
+
+
+#: Columns of the client registry that are encrypted together, each group under a key of its own.
+COLUMN_GROUPS = [
+    ["FullName", "PreferredName", "DateOfBirth"],
+    ["PhoneNumber", "FaxNumber", "EmailAddress"],
+    ["Photo"],
+]
+
+
+def granted_columns_report(
+    spark: SparkSession, folder: str, as_of: dt.datetime, key_ids: list[int] | None = None
+) -> DataFrame:
+    """Store the client registry once with three keys in it, and report what each token reads of it.
+
+    One row per token and column: the column's key, whether the token reads
+    it, and how many values it finds there.  The keys are the three largest
+    usable ones, in ascending order, unless given.
+    """
+    key_store = table_path(folder, "key_grants")
+    grants = spark.read.parquet(key_store)
+    usable = dict(keys.active_keys(grants, as_of))
+    key_ids = sorted(usable)[-len(COLUMN_GROUPS) :] if key_ids is None else key_ids
+    if len(set(key_ids)) < len(COLUMN_GROUPS) or set(key_ids) - set(usable):
+        raise ValueError(f"the registry needs {len(COLUMN_GROUPS)} usable keys")
+    people, path = load(spark, folder, "people"), new_work_path(spark, "people_by_grant")
+    # The writer acts for a holder of each key.
+    writer = crypto.KeyService(key_store, "\n".join(usable[k] for k in key_ids), as_of)
+    crypto.write_column_keys(people, path, writer, dict(zip(key_ids, COLUMN_GROUPS)))
+
+    key_of = {c: k for k, group in zip(key_ids, COLUMN_GROUPS) for c in group}
+    rows = []
+    for token in keys.tokens(grants):
+        if not token:
+            continue
+        granted = crypto.read_granted_columns(spark, path, crypto.KeyService(key_store, token, as_of))
+        found = granted.agg(*[F.count(c).alias(c) for c in granted.columns]).first().asDict()
+        rows += [(token, c, key_of.get(c), c in found, found.get(c)) for c in people.columns]
+    return spark.createDataFrame(rows, "token string, column_name string, key_id long, readable boolean, n_values long")

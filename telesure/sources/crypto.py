@@ -27,6 +27,7 @@ import os
 import subprocess
 import tempfile
 import zipfile
+from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib import resources
 
@@ -42,6 +43,7 @@ log = logging.getLogger(__name__)
 
 KMS_CLASS = "telesure.kms.GrantTableKmsClient"
 CRYPTO_FACTORY = "org.apache.parquet.crypto.keytools.PropertiesDrivenCryptoFactory"
+GRANTED_COLUMNS_FACTORY = "telesure.kms.GrantedColumnsCryptoFactory"
 ALGORITHMS = ("AES_GCM_V1", "AES_GCM_CTR_V1")
 AS_OF_OPTION = "telesure.kms.as.of"
 
@@ -53,7 +55,7 @@ class KeyService:
     """Where keys are resolved and on whose behalf.
 
     ``key_store``: location of the key-grant table.  ``token``: the caller's
-    access token.  ``as_of``: instant at which grants are checked (now when None).
+    access token, or several, one a line.  ``as_of``: instant at which grants are checked (now when None).
     """
 
     key_store: str
@@ -94,17 +96,19 @@ def _spark_jars() -> str:
 
 def build_kms_jar(out_dir: str | None = None) -> str:
     """Compile the key client into a jar and return its path (needs ``javac``)."""
-    src = resources.files("telesure.sources").joinpath("kms", "GrantTableKmsClient.java")
     out_dir = out_dir or tempfile.mkdtemp(prefix="telesure-kms-")
     classes = os.path.join(out_dir, "classes")
     os.makedirs(classes, exist_ok=True)
-    src_path = os.path.join(out_dir, "GrantTableKmsClient.java")
-    with open(src_path, "w") as fh:
-        fh.write(src.read_text())
+    sources = []
+    for src in resources.files("telesure.sources").joinpath("kms").iterdir():
+        if src.name.endswith(".java"):
+            sources.append(os.path.join(out_dir, src.name))
+            with open(sources[-1], "w") as fh:
+                fh.write(src.read_text())
     cp = os.path.join(_spark_jars(), "*")
     try:
         subprocess.run(
-            ["javac", "-proc:none", "-nowarn", "-cp", cp, "-d", classes, src_path],
+            ["javac", "-proc:none", "-nowarn", "-cp", cp, "-d", classes, *sources],
             check=True,
             capture_output=True,
             text=True,
@@ -207,6 +211,50 @@ def write_encrypted(
     out.write.mode(mode).options(**opts).option("compression", codec).parquet(path)
 
 
+def write_column_keys(
+    df: DataFrame, path: str, service: KeyService, columns: dict[int, list[str]], *, mode: str = "overwrite"
+) -> None:
+    """Write ``df`` with each listed column encrypted under its key id; the others stay plain.
+
+    The footer is plain too, signed under the first key, so that every token
+    can see which columns there are.  ``service`` needs a grant for each key.
+    """
+    listed = [c for names in columns.values() for c in names]
+    if not listed or len(set(listed)) < len(listed) or set(listed) - set(df.columns):
+        raise ValueError("each column to encrypt must be in the table and have one key")
+    opts = encryption_options(service, next(iter(columns)), columns=listed, plaintext_footer=True)
+    opts["parquet.encryption.column.keys"] = ";".join(f"{key}:{','.join(names)}" for key, names in columns.items() if names)
+    ensure_key_client(df.sparkSession)
+    df.write.mode(mode).options(**opts).parquet(path)
+
+
+def read_granted_columns(spark: SparkSession, path: str, service: KeyService) -> DataFrame:
+    """All rows of a table, with only the columns that the token may read.
+
+    A column's key is asked for when its entry in a file's footer is opened,
+    so nothing of a refused column is read or decrypted.  A token without any
+    grant gets the plain columns.
+    """
+    ensure_key_client(spark)
+    options = service.read_options() | {"parquet.crypto.factory.class": GRANTED_COLUMNS_FACTORY}
+    table = spark.read.options(**options).parquet(path)
+    refused: set[str] = set()
+    for file in table.inputFiles():
+        with _file_footer(spark, file, options) as footer:
+            blocks = footer.getBlocks()
+            if blocks.isEmpty():  # a file without rows has no column entries
+                continue
+            for entry in blocks.get(0).getColumns():
+                try:
+                    entry.getStatistics()
+                except Exception as e:
+                    if not is_refusal(spark, e):
+                        raise
+                    refused.add(entry.getPath().toArray()[0])
+            break
+    return table.select(*[F.col(f"`{c}`") for c in table.columns if c not in refused])
+
+
 def read_table(
     spark: SparkSession, path: str, service: KeyService | None = None, *, schema=None
 ) -> DataFrame:
@@ -320,22 +368,33 @@ def is_refusal(spark: SparkSession, error: Exception) -> bool:
     return "KeyAccessDenied" in f"{error}{causes}"
 
 
-def opens(spark: SparkSession, file: str, service: KeyService) -> bool:
-    """Whether the token opens one encrypted file, found by reading its footer; other faults are raised."""
+@contextmanager
+def _file_footer(spark: SparkSession, file: str, options: dict[str, str]):
+    """The footer of one file, opened here with the given read options, without a job."""
     ensure_key_client(spark)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    jvm = spark.sparkContext._jvm
+    hadoop, parquet = jvm.org.apache.hadoop, jvm.org.apache.parquet
     conf = hadoop.conf.Configuration(spark.sparkContext._jsc.hadoopConfiguration())
-    for name, value in service.read_options().items():
+    for name, value in options.items():
         conf.set(name, value)
-    parquet, path = spark.sparkContext._jvm.org.apache.parquet, hadoop.fs.Path(file)
+    path = hadoop.fs.Path(jvm.java.net.URI(file))
+    source = parquet.hadoop.util.HadoopInputFile.fromPath(path, conf)
+    reader = parquet.hadoop.ParquetFileReader.open(source, parquet.HadoopReadOptions.builder(conf, path).build())
+    try:
+        yield reader.getFooter()
+    finally:
+        reader.close()
+
+
+def opens(spark: SparkSession, file: str, service: KeyService) -> bool:
+    """Whether the token opens one encrypted file, found by reading its footer; other faults are raised."""
     try:
-        options = parquet.HadoopReadOptions.builder(conf, path).build()
-        parquet.hadoop.ParquetFileReader.open(parquet.hadoop.util.HadoopInputFile.fromPath(path, conf), options).close()
+        with _file_footer(spark, file, service.read_options()):
+            return True
     except Exception as e:
         if not is_refusal(spark, e):
             raise
         return False
-    return True
 
 
 def file_footers(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,3 +172,25 @@ def test_folders_of_earlier_runs_are_left_to_their_owner(spark, rotating, monkey
     before = {rotation.current_files(spark, p) for p in paths.values()}
     assert set(rotation.rotate_key(spark, list(paths.values()), old, new, new_id)) == before
     assert rotation.can_read(spark, paths["people"], new) and not rotation.can_read(spark, paths["people"], old)
+
+
+def test_tokens_get_just_their_columns(spark, small_dir):
+    key_store, as_of = table_path(small_dir, "key_grants"), dt.datetime(2026, 6, 1)
+    (first, a), (second, b) = keys.active_keys(spark.read.parquet(key_store), as_of)[:2]
+    path = new_work_path(spark, "columns")
+    people = load(spark, small_dir, "people").select("PersonID", "FullName", "Photo").repartition(3)
+    writer = crypto.KeyService(key_store, f"{a}\n{b}", as_of)
+    crypto.write_column_keys(people, path, writer, {first: ["FullName"], second: ["Photo"]})
+
+    def read(token: str):
+        return crypto.read_granted_columns(spark, path, crypto.KeyService(key_store, token, as_of))
+
+    held = {r["token"] for r in spark.read.parquet(key_store).where(keys.active_at(as_of)).where(F.col("key_id").isin(first, second)).collect()}
+    stranger = next(t for t in [*keys.tokens(spark.read.parquet(key_store)), "nobody"] if t not in {h.strip() for h in held})
+    assert read(stranger).columns == ["PersonID"] and read(stranger).count() == people.count()
+    assert "FullName" in read(a).columns and "Photo" in read(b).columns
+    assert sorted(read(f"{a}\n{b}").collect(), key=str) == sorted(people.collect(), key=str)
+    with pytest.raises(Exception, match="(?i)denied"):
+        crypto.read_table(spark, path, crypto.KeyService(key_store, stranger, as_of)).select("Photo").collect()
+    with pytest.raises(ValueError):
+        crypto.write_column_keys(people, path, writer, {first: ["Photo"], second: ["Photo"]})
