@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from telesure.functions import rules as R
 from telesure.functions import text
-from telesure.operators import scoring
+from telesure.operators import ranking, scoring
 from telesure.operators import sequences as S
 from telesure.operators.dedup import distinct_vehicles, owner_names, people_dedup
 from telesure.operators.registry import active_ids
@@ -292,3 +292,14 @@ def riskiest_vehicles(
         "premium",
     )
     return ranked
+
+
+def premium_rank(vehicles: DataFrame, telemetry: DataFrame, tariff: str | R.Tariff = "standard") -> DataFrame:
+    """Each priced vehicle's place in the fleet: 1 for the highest premium, and the share of vehicles below it.
+
+    Premiums that are equal to six decimals share a place.
+    """
+    priced = _registered_stats(vehicles, telemetry).select("AutoID", R.tariff(tariff).premium().alias("premium"))
+    placed = ranking.with_places(priced, F.round("premium", 6))
+    below = F.col("n_lower") / F.greatest(F.col("n_ranked") - 1, F.lit(1))
+    return placed.select("AutoID", "premium", (F.col("n_higher") + 1).alias("premium_rank"), below.alias("premium_percentile"))

@@ -349,6 +349,24 @@ def limit_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.limit_exposure(load(spark, folder, "telemetry"))
 
 
+def rebuilt_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.operators import trips
+
+    return trips.rebuilt_trips(load(spark, folder, "telemetry"))
+
+
+def journey_lookup(spark: SparkSession, folder: str, journey_ids: list[str] | None = None) -> DataFrame:
+    """Events of the given journeys, by default the first and the last recorded one, from an indexed copy of telemetry."""
+    from telesure.sources import parquet_io
+
+    path = new_work_path(spark, "telemetry_by_journey")
+    parquet_io.write_journey_index(load(spark, folder, "telemetry"), path)
+    if journey_ids is None:
+        ends = spark.read.parquet(path).agg(F.min_by("JourneyID", "EventID"), F.max_by("JourneyID", "EventID"))
+        journey_ids = list(ends.first())
+    return parquet_io.journey_events(spark, path, journey_ids)
+
+
 # -- quality and profiles --------------------------------------------------------------------
 
 
@@ -403,6 +421,10 @@ def persona_classifier(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fleet_premium_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.premium_rank(*_tables(spark, folder, "vehicles", "telemetry"))
+
+
 # -- key store -------------------------------------------------------------------------------
 
 

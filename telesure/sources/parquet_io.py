@@ -101,3 +101,33 @@ def write_telemetry_store(telemetry: DataFrame, path: str, *, codec: str = "snap
         .partitionBy("day")
         .parquet(path)
     )
+
+
+def write_journey_index(telemetry: DataFrame, path: str, *, row_group_bytes: int | None = None) -> None:
+    """Telemetry clustered by vehicle, with Bloom filters that tell which row groups hold a journey.
+
+    Journey ids are random, so the smallest and largest id of a row group say
+    nothing; its filter does.  Re-sent events are stored once.
+    """
+    column = "JourneyID"
+    filters = {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        # Ids are rarely repeated enough for a dictionary, and without one the filter is always written.
+        f"parquet.enable.dictionary#{column}": "false",
+    }
+    write_parquet(
+        distinct_events(telemetry), path, sort_by=["AutoID", "EventID"], row_group_bytes=row_group_bytes, extra_options=filters
+    )
+
+
+def journey_events(spark: SparkSession, path: str, journey_ids: list[str | None]) -> DataFrame:
+    """All events of the journeys, read from the row groups that may hold them.
+
+    Ids are compared as exact text; unknown, null and repeated ones add nothing.
+    """
+    # One comparison per id: a longer IN list reaches the files only as a range of ids.
+    tests = [F.col("JourneyID") == F.lit(i) for i in sorted({i for i in journey_ids if i is not None})]
+    while len(tests) > 1:
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + tests[len(tests) - len(tests) % 2 :]
+    return spark.read.parquet(path).where(tests[0] if tests else F.lit(False))
