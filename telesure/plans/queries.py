@@ -355,6 +355,12 @@ def rebuilt_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trips.rebuilt_trips(load(spark, folder, "telemetry"))
 
 
+def speeding_areas(spark: SparkSession, folder: str) -> DataFrame:
+    from telesure.operators import areas
+
+    return areas.speeding_areas(load(spark, folder, "telemetry"))
+
+
 def journey_lookup(spark: SparkSession, folder: str, journey_ids: list[str] | None = None) -> DataFrame:
     """Events of the given journeys, by default the first and the last recorded one, from an indexed copy of telemetry."""
     from telesure.sources import parquet_io
