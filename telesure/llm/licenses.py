@@ -6,8 +6,8 @@ that a notice may hold words of its own.  Words are ordered from rare to
 frequent over all documents.  A block
 that lacks all of a template's first few words in this order cannot reach
 the share any more (prefix filter), nor can one whose rarest common word
-stands too late in it (positional filter), so only blocks around such words
-are compared.  All of it is built-in Spark functions.
+stands too late in it (positional filter), nor one with too few words (length
+filter), so only blocks around such words are compared.  All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -27,17 +27,20 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Opening words of common licence notices, with their labels.
+#: Opening words of common licence notices, with their labels.  Many share most of their
+#: words, so those in capitals, which set a licence apart, must all stand in a notice.
 TEMPLATES = {
-    "licensed under the apache license version": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version": "gpl",
-    "this program is free software you can redistribute it and or modify it": "gpl",
-    "subject to the terms of the mozilla public license": "mpl",
-    "this work is licensed under a creative commons attribution license": "cc-by",
-    "licensed under cc by": "cc-by",
+    "licensed under the APACHE license version": "apache",
+    "released under the MIT license": "mit",
+    "permission is hereby GRANTED FREE OF CHARGE to any person OBTAINING a COPY": "mit",
+    "released under the BSD license": "bsd",
+    "REDISTRIBUTION and use in SOURCE and BINARY FORMS with or without MODIFICATION are permitted": "bsd",
+    "licensed under the GNU general PUBLIC license version": "gpl",
+    "this program is FREE SOFTWARE you can REDISTRIBUTE it and or MODIFY it": "gpl",
+    "licensed under the MOZILLA PUBLIC license version": "mpl",
+    "subject to the terms of the MOZILLA PUBLIC license": "mpl",
+    "this work is licensed under a CREATIVE COMMONS ATTRIBUTION license": "cc-by",
+    "licensed under CC BY": "cc-by",
 }
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -79,9 +82,9 @@ def license_blocks(
     ``row`` holds the id and a hash of the text, ``start`` counts the text's
     words from 0.  A block has ``slack`` words more than the template, fewer
     at the end of a text.  Overlapping blocks are all reported, repeated rows
-    once.
+    once.  Template words in capitals must all stand in the block.
     """
-    distinct = {t: list(dict.fromkeys(t.split())) for t in templates}
+    distinct = {t: list(dict.fromkeys(t.lower().split())) for t in templates}
     vocabulary = sorted({w for words in distinct.values() for w in words})
     text = text_or_empty(text_col)
     seen = docs.select(F.explode(F.array_intersect(F.split(F.lower(text), _GAPS), _strings(vocabulary))).alias("word"))
@@ -92,9 +95,10 @@ def license_blocks(
         needed = math.ceil(containment * len(words) - 1e-9)
         for i, w in enumerate(ordered[: len(words) - needed + 1]):
             if w in frequency:
-                table.append((w, t, templates[t], words, len(t.split()) + slack, needed, ordered[:i]))
+                marks = [m.lower() for m in t.split() if m.isupper()]
+                table.append((w, t, templates[t], words, marks, len(t.split()) + slack, needed, ordered[:i]))
     rare = sorted({r[0] for r in table})
-    reach = max((r[4] for r in table), default=1) - 1
+    reach = max((r[5] for r in table), default=1) - 1
     # Only the words around a rare template word are kept, so a long text stays small.
     near = F.transform(
         F.filter(F.sequence(F.lit(0), F.size("words")), lambda i: F.array_contains(_strings(rare), F.get("words", i))),
@@ -109,15 +113,16 @@ def license_blocks(
     hits = holders.select("row", F.inline(near))
     # A row per template and rare word, whatever the documents hold.
     wanted = docs.sparkSession.createDataFrame(
-        table, "word string, template string, label string, wanted array<string>, n_words int, needed int, rarer array<string>"
+        table, "word string, template string, label string, wanted array<string>, marks array<string>, n_words int, needed int, rarer array<string>"
     )
     starts = F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("n_words") + 1), F.col("at"))
     blocks = hits.join(F.broadcast(wanted), "word").select("*", F.explode(starts).alias("start"))
     blocks = blocks.withColumn("block", F.slice("around", F.col("start") - F.col("first") + 1, F.col("n_words")))
     # The block is found by the rarest template word that it holds, and by no other.
-    blocks = blocks.where(~F.arrays_overlap("block", "rarer"))
+    # At the end of a text, it may be too short to hold enough of them.
+    blocks = blocks.where((F.size("block") >= F.col("needed")) & ~F.arrays_overlap("block", "rarer"))
     common = F.size(F.array_intersect("block", "wanted"))
-    met = blocks.where(common >= F.col("needed"))
+    met = blocks.where((common >= F.col("needed")) & (F.size(F.array_except("marks", "block")) == 0))
     return met.select("row", "template", "label", "start", "n_words", (common / F.size("wanted")).alias("containment")).distinct()
 
 

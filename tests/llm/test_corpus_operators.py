@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -295,13 +296,14 @@ def test_license_phrases_and_notices(spark, none):
 def test_license_notices_with_words_of_their_own(spark):
     notices = ["Licensed under the terms of the Apache License, Version 2.0", "Released under the terms of the MIT License"]
     rng = random.Random(4)
-    texts = [" ".join(rng.choices([*t.split(), "far", "off"], k=40)) for t in licenses.TEMPLATES for _ in range(20)]
+    texts = [" ".join(rng.choices([*t.lower().split(), "far", "off"], k=40)) for t in licenses.TEMPLATES for _ in range(20)]
     want = {}
     for i, text in enumerate(notices + texts):
         words, found = text.lower().replace(",", "").replace(".", " ").split(), {}
         for t, label in licenses.TEMPLATES.items():
-            wanted, n = set(t.split()), len(t.split()) + 6
-            best = max(len(wanted & set(words[k : k + n])) for k in range(len(words))) / len(wanted)
+            wanted, marks, n = set(t.lower().split()), {w.lower() for w in t.split() if w.isupper()}, len(t.split()) + 6
+            blocks = [set(words[k : k + n]) for k in range(len(words))]
+            best = max((len(wanted & b) for b in blocks if marks <= b), default=0) / len(wanted)
             if best >= 0.8:
                 found[label] = max(best, found.get(label, 0))
         want[i] = ",".join(sorted(found)), max(found.values(), default=0)
@@ -311,6 +313,36 @@ def test_license_notices_with_words_of_their_own(spark):
     assert got == want
 
 
+def test_license_notices_are_told_apart(spark):
+    notices = {
+        "Licensed under the GNU General Public License version 2": "gpl",
+        "Licensed under the Mozilla Public License version 2.0": "mpl",
+        "Released under the BSD license": "bsd",
+        "Released under the MIT License.": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache",
+        "All contributions are licensed under the same license and version policy": "",
+        "The work is released under the same license": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_license_phrases_equal_plain_search(spark):
+    rng = random.Random(6)
+    parts = ["cc", "CC", "by", "general", "Public", "license", "all", "rights", "Reserved", "é", "x1"]
+    texts = ["".join(w + rng.choice([" ", "-", "\n", "é", ", "]) for w in rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in licenses.scan_licenses(docs).collect():
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), texts[r["doc_id"]])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (r["n_words"], r["n_base"]) == (len(words), len(places))
+        assert (r["first_word"], r["last_word"]) == (min(starts, default=None), max(starts, default=None))
+        assert r["base_labels"] == ",".join(sorted({label for _, label in places}))
+
+
 def test_quality_of_held_out_texts(spark, docs, none):
     good = [" ".join(_words(i, 80)) for i in range(120)]
     bad = [" ".join(w.upper() + "!!" for w in _words(i, 80)) for i in range(200, 320)]
