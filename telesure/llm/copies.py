@@ -75,9 +75,10 @@ def exact_copies(
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns kept."""
-    kept = exact_copies(docs, id_col, text_col, keep).where("kept")
-    kept = kept.select(F.struct("doc_id", "text_sha256").alias("__kept"))
+    kept = exact_copies(docs, id_col, text_col, keep).where("kept").select(F.struct("doc_id", "text_sha256").alias("key"))
     digest = F.sha2(text_or_empty(text_col).cast("binary"), 256)
-    keyed = docs.withColumn("__kept", F.struct(F.col(id_col).cast("long").alias("doc_id"), digest.alias("text_sha256")))
+    key = F.struct(F.col(id_col).cast("long").alias("doc_id"), digest.alias("text_sha256"))
+    # Input columns travel in a struct, so that none clashes with the key.
+    keyed = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     # Rows repeated with id and text meet in one group; a semi join keeps them all.
-    return keyed.join(kept, "__kept", "left_semi").dropDuplicates(["__kept"]).select(*docs.columns)
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

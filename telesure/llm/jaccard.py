@@ -143,6 +143,9 @@ def drop_similar(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id"
 
     Texts without words all stay, but for rows repeated with id and text.
     """
-    keyed = docs.withColumn("__key", F.xxhash64(F.col(id_col), text_or_empty(text_col)))
-    kept = similar_texts(keyed, threshold, id_col="__key", text_col=text_col).where("kept").select(F.col("doc_id").alias("__key"))
-    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
+    text = text_or_empty(text_col)
+    # Input columns travel in a struct, so that none clashes with the key.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.xxhash64(F.col(id_col), text).alias("key"), text.alias("text"), row.alias("row"))
+    kept = similar_texts(keyed, threshold, id_col="key", text_col="text").where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

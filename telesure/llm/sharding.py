@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from telesure.llm.common import text_or_empty, write_stage
 
 _TOP = 1 << 128
+_TEXT = 1 << 64  # as many keys share a text hash
 _SIGN = np.uint64(1 << 63)
 
 
@@ -73,8 +74,14 @@ def _histogram(sized: DataFrame, probes: list[int]) -> _Histogram:
     return _Histogram(np.cumsum(size), np.cumsum(rows), one_key)
 
 
-def _splitters(sized: DataFrame, total: int, parts: int, tolerance: int, probes: int) -> tuple[list[int], list[int]]:
-    """Boundaries between ``parts`` ranges of near-equal bytes, and the rows below each."""
+def _splitters(
+    sized: DataFrame, total: int, n_shards: int, per_shard: int, tolerance: int, probes: int
+) -> tuple[list[int], list[int]]:
+    """Boundaries between ranges of near-equal bytes, ``per_shard`` to a shard, and the rows below each.
+
+    Copies of a text stay in one shard, unless they outweigh it.
+    """
+    parts = n_shards * per_shard
     goals = {i: total * i // parts for i in range(1, parts)}
     bracket = {i: ((0, 0), (_TOP - 1, total)) for i in goals}
     chosen: dict[int, tuple[int, int]] = {}
@@ -87,8 +94,8 @@ def _splitters(sized: DataFrame, total: int, parts: int, tolerance: int, probes:
             step = max(1, (b - a) // (probes * probes))
             near = [guess + step * (k - probes // 2) for k in range(probes)]
             near += [a + (b - a) * k // (probes + 1) for k in range(1, probes + 1)]
-            if b - a > 1 << 66:
-                near = [p >> 64 << 64 for p in near]  # between texts, not within the copies of one
+            if b - a > (_TEXT if i % per_shard == 0 else 4 * _TEXT):
+                near = [p // _TEXT * _TEXT for p in near]  # between texts, not within the copies of one
             asked.update([a, b], (p for p in near if a < p < b))
         order = sorted(asked)
         counts = _histogram(sized, order)
@@ -96,10 +103,18 @@ def _splitters(sized: DataFrame, total: int, parts: int, tolerance: int, probes:
             at = min(max(1, int(np.searchsorted(counts.size_below[:-1], goals[i]))), len(order) - 1)
             ends = [(order[k], int(counts.size_below[k]), int(counts.rows_below[k])) for k in (at - 1, at)]
             best = min(ends, key=lambda p: abs(p[1] - goals[i]))
-            if abs(best[1] - goals[i]) <= tolerance or counts.one_key[at] or ends[0][1] == ends[1][1]:
+            one_text = ends[0][0] % _TEXT == 0 and _TEXT - 1 <= ends[1][0] - ends[0][0] <= _TEXT
+            together = i % per_shard == 0 and one_text and ends[1][1] - ends[0][1] <= total // n_shards
+            if together or abs(best[1] - goals[i]) <= tolerance or counts.one_key[at] or ends[0][1] == ends[1][1]:
                 chosen[i] = best[0], best[2]
             bracket[i] = ends[0][:2], ends[1][:2]
-    places = sorted(chosen.values())
+    # A shard's own boundaries may have moved past some of those inside it.
+    places = []
+    for first in range(0, parts, per_shard):
+        low, high = (chosen.get(i) for i in (first, first + per_shard))
+        inside = sorted(chosen[i] for i in range(first + 1, first + per_shard))
+        places += [low] if low else []
+        places += [min(max(p, low or p), high or p) for p in inside]
     return [p[0] for p in places], [p[1] for p in places]
 
 
@@ -115,8 +130,9 @@ def balanced_shards(
 ) -> DataFrame:
     """One row per document: doc_id, text, size, shard, slot.
 
-    ``size`` is the text's UTF-8 bytes plus ``row_overhead``.  The sizes of
-    shards differ by about ``tolerance`` of a shard and one document.  Slots
+    ``size`` is the text's UTF-8 bytes plus ``row_overhead``.  Equal texts
+    share a shard, unless they outweigh one.  The sizes of shards differ by
+    about ``tolerance`` of a shard and one group of equal texts.  Slots
     count the rows of a shard from 0 without gaps.  Each shard is laid out by
     several tasks of about ``part_bytes``.  Null texts count as empty and
     stay null.  Rows repeated with id and text are inseparable.  With fewer
@@ -136,7 +152,7 @@ def balanced_shards(
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = max(1, -(-total // (n_shards * part_bytes)), -(-4 * tasks // n_shards))
     parts = n_shards * per_shard
-    bounds, below = _splitters(sized, total, parts, int(total / n_shards * tolerance), probes)
+    bounds, below = _splitters(sized, total, n_shards, per_shard, int(total / n_shards * tolerance), probes)
     splits, below = _as_keys(bounds), np.array([0, *below], np.int64)
     shard_start = below[::per_shard]
 

@@ -267,7 +267,8 @@ def test_packing_follows_the_mix_over_files_of_unequal_size(spark, monkeypatch):
 
 
 def test_shards_of_equal_bytes(spark, docs, none):
-    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("é"), (F.col("id") % 97).cast("int"))).alias("text"))
+    text = F.concat(F.col("id").cast("string"), F.repeat(F.lit("é"), (F.col("id") % 97).cast("int")))
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"))
     got = sharding.balanced_shards(rows, 7).toPandas()
     size = got.groupby("shard")["size"].sum()
     assert len(size) == 7 and size.max() - size.min() < 600 and len(got) == 3000
@@ -276,6 +277,28 @@ def test_shards_of_equal_bytes(spark, docs, none):
     assert sharding.balanced_shards(none, 4).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    # Groups of up to 60 copies, and one that outweighs a shard.
+    texts = [f"text {i % 40} {'x' * (i % 40)}" if i % 40 else "y" * 30 for i in range(2400)] + ["z" * 100] * 400
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    got = sharding.balanced_shards(rows, 8).toPandas()
+    spread = got.groupby("text")["shard"].nunique()
+    assert spread.pop("z" * 100) > 1 and (spread == 1).all()
+    size, group = got.groupby("shard")["size"].sum(), got[got["text"].str[0] != "z"].groupby("text")["size"].sum().max()
+    assert len(size) == 8 and size.max() - size.min() <= 2 * group
+    assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard").slot)
+
+
+def test_removed_copies_leave_the_other_columns_as_they_are(spark):
+    schema = "doc_id long, text string, key string, row int, __kept int, __key string"
+    rows = [(i, f"{i // 2} b c d e f g", f"k{i}", i, -i, "x") for i in range(6)]
+    docs = spark.createDataFrame(rows, schema)
+    for left in (copies.drop_copies(docs), jaccard.drop_similar(docs)):
+        assert left.columns == docs.columns
+        found = [tuple(r) for r in left.collect()]
+        assert set(found) <= set(rows) and sorted(r[1] for r in found) == sorted({r[1] for r in rows})
+
+
 def test_license_phrases_and_notices(spark, none):
     texts = {
         1: "CC-BY, cc by; ALL rights\nreserved",
