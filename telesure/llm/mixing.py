@@ -3,9 +3,10 @@
 Documents of a source form blocks.  With weight w, block k of a source is
 released at slot floor(k / w) and due by slot ceil((k + 1) / w).  Each slot
 goes to the released block with the earliest deadline, which keeps every
-source within one block of its share at any time.  The weights are exact
-fractions and the whole run is scheduled, so no rounding adds up.  The plan
-holds a number per block; larger blocks make it smaller.
+source within one block of its share at any time.  After a fixed period the
+schedule repeats, so one period is planned, however many documents there are.
+Weights that are whole parts of the period hold to within a block for good;
+others drift by less than a block in each period.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 from array import array
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,33 +25,65 @@ from pyspark.sql import functions as F
 
 _Source = str | None
 
+#: Slots after which the schedule repeats.
+PERIOD = 1 << 20
 
-def plan_mix(blocks: Mapping[_Source, int], weights: Mapping[_Source, float]) -> dict[_Source, np.ndarray]:
-    """Slot of each block of each source; when a source ends, the others share its slots by their weights."""
+
+class Mix(NamedTuple):
+    """The slots of one period, which hold for all."""
+
+    period: int
+    blocks: dict[_Source, int]
+    slots: dict[_Source, np.ndarray]  # of a source's blocks within the period
+    parts: dict[_Source, int]  # blocks of a source in a full period
+
+    def planned(self, source: _Source, block: np.ndarray) -> np.ndarray:
+        """Slot of each block if no source ever ended."""
+        rounds, nth = np.divmod(block, self.parts[source])
+        return rounds * self.period + self.slots[source][nth]
+
+    def slot(self, source: _Source, block: np.ndarray) -> np.ndarray:
+        """Slot of each block; slots that ended sources leave empty are closed up."""
+        planned = self.planned(source, np.asarray(block, np.int64))
+        rounds, rest = np.divmod(planned, self.period)
+        empty = np.zeros_like(planned)
+        for s, n in self.blocks.items():
+            if len(planned) and self.planned(s, np.array([n - 1]))[0] < planned.max():
+                empty += np.maximum(rounds * self.parts[s] + np.searchsorted(self.slots[s], rest) - n, 0)
+        return planned - empty
+
+
+def plan_mix(blocks: Mapping[_Source, int], weights: Mapping[_Source, float], period: int = PERIOD) -> Mix:
+    """Schedule one period, or less where all blocks are placed before its end.
+
+    A weight of less than two slots in a period counts as two.
+    """
     left = {s: blocks[s] for s in sorted(blocks, key=lambda s: (s is not None, s or "")) if blocks[s]}
-    slots = {s: array("q") for s in left}
-    slot = 0
-    while left:
-        names = list(left)
-        exact = [Fraction(weights[s]) for s in names]
-        scale = math.lcm(*(w.denominator for w in exact))
-        whole = [int(w * scale) for w in exact]
-        total, first, done = sum(whole), slot, [0] * len(names)
-        # Each source has its next block in one of the two heaps.
-        released, later = [(-(-total // w), i) for i, w in enumerate(whole)], []
-        heapq.heapify(released)
-        while True:
-            while later and later[0][0] <= slot - first:
-                i = heapq.heappop(later)[1]
-                heapq.heappush(released, (-(-(done[i] + 1) * total // whole[i]), i))
-            i = heapq.heappop(released)[1]
-            slots[names[i]].append(slot)
-            slot, done[i] = slot + 1, done[i] + 1
-            if done[i] == left[names[i]]:
+    if 2 * len(left) > period:
+        raise ValueError("too many sources for the period")
+    names = list(left)
+    exact = [Fraction(weights[s]) for s in names]
+    exact = [max(w, 2 * sum(exact) / period) for w in exact]
+    scale = math.lcm(*(w.denominator for w in exact))
+    whole = [int(w * scale) for w in exact]
+    total, slots, todo = sum(whole), [array("q") for _ in names], set(range(len(names)))
+    # Each source has its next block in one of the two heaps.
+    released, later = [(-(-total // w), i) for i, w in enumerate(whole)], []
+    heapq.heapify(released)
+    for slot in range(period if names else 0):
+        while later and later[0][0] <= slot:
+            i = heapq.heappop(later)[1]
+            heapq.heappush(released, (-(-(len(slots[i]) + 1) * total // whole[i]), i))
+        i = heapq.heappop(released)[1]
+        slots[i].append(slot)
+        heapq.heappush(later, (len(slots[i]) * total // whole[i], i))
+        if len(slots[i]) == left[names[i]]:
+            todo.discard(i)
+            if not todo:
                 break
-            heapq.heappush(later, (done[i] * total // whole[i], i))
-        left = {s: left[s] - n for s, n in zip(names, done) if left[s] > n}
-    return {s: np.array(x, np.int64) for s, x in slots.items()}
+    placed = {s: np.array(x, np.int64) for s, x in zip(names, slots)}
+    # A plan that ended early has room for every block in its first period.
+    return Mix(period, left, placed, {s: len(x) if todo else period for s, x in placed.items()})
 
 
 def mix_sources(
@@ -66,10 +100,10 @@ def mix_sources(
     weight for each source (the null source has the key None); without it,
     and for sources it leaves out, a source weighs its number of documents to
     the power ``smoothing``, so that large sources weigh less than their
-    size.  Until the first source ends, and from then on among the sources
-    that are left, every source is within one block of its share.  Documents
-    of a source come in a hashed order of their ids; rows with equal ids are
-    neighbours.  Input columns of the three names are replaced.  An empty
+    size.  Until the first source ends, every source is within one block of
+    its share (see above for over ``PERIOD`` blocks); from then on the others
+    keep their order and close up.  Documents of a source come in
+    a hashed order of their ids; rows with equal ids are neighbours.  Input columns of the three names are replaced.  An empty
     table gives an empty result.
     """
     columns = [c for c in docs.columns if c not in ("mix_block", "mix_slot", "mix_offset")]
@@ -94,7 +128,7 @@ def mix_sources(
     def slot_of(s: pd.Series, block: pd.Series) -> pd.Series:
         out = np.zeros(len(s), np.int64)
         for name, at in s.groupby(s, dropna=False).indices.items():
-            out[at] = plan[None if pd.isna(name) else name][block.to_numpy()[at]]
+            out[at] = plan.slot(None if pd.isna(name) else name, block.to_numpy()[at])
         return pd.Series(out)
 
     hashable = [c for c, kind in docs.dtypes if c in columns and "map<" not in kind]

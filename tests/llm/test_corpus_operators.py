@@ -172,9 +172,9 @@ def test_vectors_are_linked_within_their_length(spark):
 
 def test_mix_stays_within_a_block_of_each_share(spark, docs, none):
     weights = {"a": 5.0, "b": 3.0, "c": 2.0}
-    slots = mixing.plan_mix({s: int(w) * 10 for s, w in weights.items()}, weights)
+    plan = mixing.plan_mix({s: int(w) * 10 for s, w in weights.items()}, weights)
     for s, w in weights.items():
-        done = np.searchsorted(slots[s], np.arange(101))
+        done = np.searchsorted(plan.slot(s, np.arange(int(w) * 10)), np.arange(101))
         assert (np.abs(done - np.arange(101) * w / 10) < 1).all()
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 600, "a").when(F.col("id") < 900, "b").alias("source"))
     got = mixing.mix_sources(rows, {"a": 1, "b": 2}, block_docs=4).toPandas()
@@ -200,6 +200,23 @@ def test_uneven_weights_hold_over_a_long_mix(spark):
         assert (np.abs(done - np.arange(1, end + 1) * w / sum(weights.values())) < 1).all()
 
 
+@pytest.mark.parametrize("weights, drift", [({"a": 5.0, "b": 3.0, "c": 1.5, None: 0.5}, 0), ({"a": 5.0, "b": 2.0, "c": 0.7, None: 0.01}, 1)])
+def test_mix_repeats_after_a_period(weights, drift):
+    blocks = {"a": 90_000, "b": 80_000, "c": 40_000, None: 9_000}
+    plan = mixing.plan_mix(blocks, weights, period=1000)
+    assert sum(len(x) for x in plan.slots.values()) == 1000
+    slots = {s: plan.slot(s, np.arange(n)) for s, n in blocks.items()}
+    assert (np.sort(np.concatenate(list(slots.values()))) == np.arange(sum(blocks.values()))).all()
+    end = min(x[-1] for x in slots.values())
+    at = np.arange(end)
+    assert end > 100_000
+    shares = {s: max(w / sum(weights.values()), 0.002) for s, w in weights.items()}
+    for s, share in shares.items():
+        assert (np.diff(slots[s]) > 0).all()
+        off = np.abs(np.searchsorted(slots[s], at) - at * share / sum(shares.values()))
+        assert (off < 1 + drift * (at // 1000)).all()
+
+
 def test_packing_is_a_round_trip(docs, none):
     from tokenizers import Tokenizer
 
