@@ -1,9 +1,11 @@
 """Texts that share most of their word shingles, by a MinHash LSH forest.
 
-Each tree of the forest orders texts by a sequence of MinHash values, and
-texts with a common prefix meet.  Long prefixes are selective but miss pairs;
-the prefix is shortened until a pair at the threshold meets in some tree with
-the target recall.  Whoever meets is compared by full sets of shingles.
+Each tree of the forest sorts the texts by a sequence of MinHash values, so
+that it is a prefix tree whose branches are runs of neighbours.  Texts on one
+branch meet.  Long prefixes are selective but miss pairs, so prefixes are
+shortened, always in the tree where that brings the fewest new meetings, until
+a pair at the threshold meets in some tree with the target recall.  Whoever
+meets is compared by full sets of shingles.
 """
 
 from __future__ import annotations
@@ -19,11 +21,65 @@ from telesure.llm.common import RollingHash, mix64, text_or_empty, text_slices,
 from telesure.llm.linking import grouped, links_in_buckets, meetings
 
 
-def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
-    """Longest prefix at which ``trees`` trees reach the recall for a pair at the threshold."""
-    while depth > 1 and 1 - (1 - threshold**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def shorten_prefixes(meetings: np.ndarray, threshold: float, recall: float) -> np.ndarray:
+    """Prefix length of each tree at which a pair at the threshold is found with the recall.
+
+    ``meetings[t, d]`` counts the pairs that share d + 1 values in tree t.
+    The next value dropped is the one that costs the fewest new meetings for
+    the chance it adds.  One value is left in each tree, whatever the recall.
+    """
+    trees, depth = meetings.shape
+    lengths = np.full(trees, depth)
+    while np.prod(1 - threshold**lengths) > 1 - recall and lengths.max() > 1:
+        shorter = np.maximum(lengths - 1, 1)
+        new = meetings[np.arange(trees), shorter - 1] - meetings[np.arange(trees), lengths - 1] + 1.0
+        gain = np.log1p(-(threshold**lengths)) - np.log1p(-(threshold**shorter))
+        cost = np.where(lengths > 1, new / np.maximum(gain, 1e-300), np.inf)
+        lengths[np.argmin(cost)] -= 1
+    return lengths
+
+
+def _runs(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Pairs on each branch (tree, length, pairs), from signatures in sorted order."""
+    pairs: dict[int, np.ndarray] = {}
+    last, open_runs = None, np.zeros(depth, np.int64)
+    for b in batches:
+        if not len(b["tree"]):
+            continue
+        rows = np.column_stack([b["tree"].to_numpy(), *(b[f"p{d}"].to_numpy() for d in range(depth))])
+        if last is None:
+            last = rows[0] - 1
+        new = np.concatenate([last[None], rows])
+        # A prefix hash covers all values before it, so equal hashes mean equal prefixes.
+        fresh = (new[1:, 1:] != new[:-1, 1:]) | (new[1:, :1] != new[:-1, :1])
+        nth, last = np.arange(len(rows)), rows[-1]
+        for d in range(depth):
+            began = np.maximum.accumulate(np.where(fresh[:, d], nth, -1))
+            before = np.where(began < 0, nth + open_runs[d], nth - began)  # neighbours already on the branch
+            open_runs[d] = before[-1] + 1
+            for tree in np.unique(rows[:, 0]):
+                pairs.setdefault(int(tree), np.zeros(depth, np.int64))[d] += before[rows[:, 0] == tree].sum()
+    for tree, counts in pairs.items():
+        yield pa.record_batch({"tree": pa.array([tree] * depth, pa.int64()), "length": pa.array(range(depth), pa.int64()), "pairs": counts})
+
+
+def count_meetings(nodes: DataFrame, trees: int, depth: int) -> np.ndarray:
+    """Pairs that share each prefix length of each tree, from rows with all prefix hashes in ``keys``.
+
+    The sorted signatures are cut into ranges, so a crowded branch is spread
+    over many tasks; pairs over a cut are not counted.  The counts only
+    decide which tree is cheaper.
+    """
+    prefixes = [F.get("keys", F.col("tree") * depth + d).alias(f"p{d}") for d in range(depth)]
+    rows = nodes.select("keys", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")).select("tree", *prefixes)
+    names = ["tree", *(f"p{d}" for d in range(depth))]
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forest = rows.repartitionByRange(tasks, *names).sortWithinPartitions(*names)
+    counts = forest.mapInArrow(lambda batches: _runs(batches, depth), "tree long, length long, pairs long")
+    out = np.zeros((trees, depth))
+    for r in counts.groupBy("tree", "length").agg(F.sum("pairs").alias("pairs")).collect():
+        out[r["tree"], r["length"]] = r["pairs"]
+    return out
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,21 +92,21 @@ def _shingles(data: np.ndarray, offsets: np.ndarray, n_words: int) -> tuple[np.n
     return np.where(at[1:] > at[:-1], whole, 0), each[start], np.searchsorted(start, at)
 
 
-def _signatures(shingles: np.ndarray, at: np.ndarray, trees: int, prefix: int) -> np.ndarray:
-    """Hash of each tree's prefix of MinHash values, for texts that all have shingles."""
+def _signatures(shingles: np.ndarray, at: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """Hashes of all prefixes of each tree's MinHash values, for texts that all have shingles."""
     rng = np.random.default_rng(7)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(at), trees), np.uint64)
+    out = np.empty((len(at), trees, depth), np.uint64)
     for t in range(trees):
         key = np.full(len(at), t + 1, np.uint64)
-        for _ in range(prefix):
+        for d in range(depth):
             a, b = rng.integers(1 << 31, dtype=np.uint32) * np.uint32(2) + np.uint32(1), rng.integers(1 << 32, dtype=np.uint32)
             values = short * a
             values += b
             values ^= values >> np.uint32(15)
             key = mix64(key * np.uint64(31) + np.minimum.reduceat(values, at))
-        out[:, t] = key
-    return out
+            out[:, t, d] = key
+    return out.reshape(len(at), -1)
 
 
 def similar_sets(values: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
@@ -93,7 +149,6 @@ def similar_texts(
     texts without words are linked to nothing.  Of rows repeated with an id,
     all are marked as the id is.  Other columns are ignored.
     """
-    prefix = prefix_length(threshold, trees, depth, recall)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +156,8 @@ def similar_texts(
             for first, data, offsets in text_slices(b["text"]):
                 node, shingles, at = _shingles(data, offsets, shingle_words)
                 some = at[1:] > at[:-1]
-                keys = _signatures(shingles, at[:-1][some], trees, prefix)
-                length = np.where(some, trees, 0)
+                keys = _signatures(shingles, at[:-1][some], trees, depth)
+                length = np.where(some, trees * depth, 0)
                 yield pa.record_batch(
                     {
                         "id": b["id"].slice(first, len(node)),
@@ -115,6 +170,10 @@ def similar_texts(
 
     signed = write_stage(texts.mapInArrow(sign, "id long, node long, keys array<long>"), "signatures")
     nodes = signed.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"), F.count("*").alias("copies"), F.min("id").alias("id"))
+    nodes = write_stage(nodes, "forest")
+    lengths = shorten_prefixes(count_meetings(nodes, trees, depth), threshold, recall)
+    branch = F.array(*[F.get("keys", F.lit(t * depth + int(n) - 1)) for t, n in enumerate(lengths)])
+    nodes = nodes.withColumn("keys", branch)
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     wanted = write_stage(nodes.join(meetings(keyed), "node"), "meetings")
 

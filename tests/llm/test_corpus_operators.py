@@ -118,6 +118,46 @@ def test_similar_texts(docs, none):
     assert left.columns == docs.columns and left.count() == len(_rows()) - 4
 
 
+def test_forest_finds_pairs_near_the_threshold(spark):
+    rng, texts = random.Random(8), []
+    for i in range(400):
+        words = _words(1000 + i, 120)
+        texts.append(" ".join(words))
+        for at in rng.sample(range(120), 2 + i % 2):  # two or three changed words: similarities around 0.8
+            words[at] = "new"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    linked = {i for i in range(0, 800, 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])}
+    assert 100 < len(linked) < 350
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_links"] for r in jaccard.similar_texts(rows).collect()}
+    found = {i for i in range(0, 800, 2) if got[i]}
+    assert found <= linked and len(found) >= 0.98 * len(linked)
+
+
+def test_prefixes_are_shortened_where_it_is_cheap():
+    meetings = np.ones((16, 8)) * 4.0 ** np.arange(8, 0, -1)
+    meetings[:4] *= 1000  # four crowded trees
+    lengths = jaccard.shorten_prefixes(meetings, 0.8, 0.995)
+    assert 1 - np.prod(1 - 0.8**lengths) >= 0.995 and lengths[:4].min() > lengths[4:].max()
+    even = jaccard.shorten_prefixes(np.ones((16, 8)) * 4.0 ** np.arange(8, 0, -1), 0.8, 0.995)
+    assert even.max() - even.min() <= 1
+
+
+def test_meetings_on_the_branches_of_sorted_trees(spark):
+    rng = np.random.default_rng(3)
+    values = rng.integers(0, 3, (60, 2, 3))
+    prefix = [[[hash((t, *map(int, v[t, : d + 1]))) for d in range(3)] for t in range(2)] for v in values]
+    nodes = spark.createDataFrame([(sum(p, []),) for p in prefix], "keys array<long>")
+    want = [[sum(a[t][d] == b[t][d] for i, a in enumerate(prefix) for b in prefix[:i]) for d in range(3)] for t in range(2)]
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert jaccard.count_meetings(nodes, 2, 3).tolist() == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 def test_large_bucket_is_compared_in_blocks(spark):
     base = _words(3, 200)
     texts = [" ".join([*base[:i], f"new{i}", *base[i + 1 :]]) for i in range(40)]
