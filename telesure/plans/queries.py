@@ -463,11 +463,16 @@ def upload_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid uploaded events of a folder, one row per EventID (earliest received line)."""
+    """The valid uploaded events of a folder, one row per EventID (earliest received line).
+
+    They are stored once, as a merge reads its batch several times.
+    """
     from telesure.sources import uploads
 
+    path = new_work_path(spark, "upload_batch")
     classified = uploads.classify_once(load(spark, folder, "telemetry_lines"))
-    return uploads.earliest_per_event(uploads.valid_lines(classified))
+    uploads.earliest_per_event(uploads.valid_lines(classified)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def telemetry_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,13 +88,11 @@ def init_store(
     key_id: int | None = None,
 ) -> None:
     """Create the store from a telemetry table (each EventID once)."""
-    rows = distinct_events(telemetry).select(
-        *TELEMETRY_COLUMNS,
-        F.to_date("timastamp").alias("day"),
-        F.lit(INITIAL_BATCH).alias("ingest_batch"),
-    )
-    _write(rows.repartitionByRange("day", "AutoID", "EventID").sortWithinPartitions("AutoID", "EventID"),
-           path, service, key_id)
+    rows = telemetry.select(*TELEMETRY_COLUMNS, F.to_date("timastamp").alias("day"))
+    # Copies fall into the same range, so they are dropped there without a second shuffle.
+    ranged = distinct_events(rows.repartitionByRange("day", "AutoID", "EventID"))
+    stored = ranged.withColumn("ingest_batch", F.lit(INITIAL_BATCH))
+    _write(stored.sortWithinPartitions("day", "AutoID", "EventID"), path, service, key_id)
     _write_index(telemetry.sparkSession, path, INITIAL_BATCH, service, key_id)
 
 

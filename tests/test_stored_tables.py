@@ -64,6 +64,24 @@ def _batch(spark, path, name) -> list[int]:
     return sorted(r["EventID"] for r in store.read_store_batch(spark, path, name).collect())
 
 
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_filling_a_store_moves_each_row_once(spark, small_dir, monkeypatch):
+    telemetry, written = load(spark, small_dir, "telemetry"), []
+    write = store._write
+    monkeypatch.setattr(store, "_write", lambda df, *args: (written.append(df), write(df, *args)))
+    path = f"{new_work_path(spark, 'store')}/events"
+    store.init_store(telemetry.unionByName(telemetry), path)
+    assert _ids(spark, path) == sorted({r["EventID"] for r in telemetry.collect()})
+    assert [_shuffles(df) for df in written] == [1]
+
+
+def test_upload_batch_is_stored_before_it_is_merged(spark, small_dir):
+    assert _shuffles(queries.upload_batch(spark, small_dir)) == 0
+
+
 def test_stopped_compaction_changes_nothing(spark, filled, monkeypatch):
     path, telemetry = filled
     before, rows = _files(spark, path), _ids(spark, path)
