@@ -110,6 +110,38 @@ def test_suffix_ranks_sort_by_the_first_bytes():
     assert [sorted(set(heads)).index(h) for h in heads] == [sorted(set(rank)).index(r) for r in rank]
 
 
+def test_suffix_ranks_of_chosen_places_at_several_lengths():
+    text = b"abracadabra abracadabrb abra"
+    place, lengths = np.array([0, 12, 24, 7, 19, 3]), np.arange(16)
+    rank = suffixes.suffix_ranks(np.frombuffer(text, np.uint8), lengths, place)
+    for k in lengths:
+        heads = [text[i : i + k].ljust(k, b"\0") for i in place]
+        assert [sorted(set(heads)).index(h) + 1 for h in heads] == rank[:, k].tolist()
+
+
+@pytest.mark.parametrize("keep", ["none", "first"])
+def test_repeated_bytes_of_near_copies(spark, keep):
+    """Copies with single changed bytes, periodic stretches and zero bytes, all made up for the test."""
+    rng, texts = random.Random(4), []
+    base = "".join(rng.choices("ab\0é", k=300)) + "abc" * 50 + "".join(rng.choices("ab\0é", k=300))
+    for _ in range(40):
+        at = sorted(rng.sample(range(len(base)), 6))
+        texts.append("".join("x" if i in at else c for i, c in enumerate(base))[rng.randrange(50) :])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r for r in suffixes.remove_repeats(rows, 60, keep=keep, anchor=8).collect()}
+    data = [t.encode() for t in texts]
+    count, seen = Counter(d[i : i + 60] for d in data for i in range(len(d) - 59)), set()
+    for doc, d in enumerate(data):
+        gone = np.zeros(len(d), bool)
+        for i in range(len(d) - 59):
+            if d[i : i + 60] in seen if keep == "first" else count[d[i : i + 60]] > 1:
+                gone[i : i + 60] = True
+            seen.add(d[i : i + 60])
+        spans = int(np.sum(np.diff(gone.astype(int), prepend=0) == 1))
+        assert (got[doc]["n_removed"], got[doc]["n_spans"]) == (int(gone.sum()), spans)
+        assert bytes(got[doc]["kept"]) == np.frombuffer(d, np.uint8)[~gone].tobytes()
+
+
 def test_similar_texts(docs, none):
     got = {(r["doc_id"], r["class_id"], r["n_links"]) for r in jaccard.similar_texts(docs).collect()}
     assert {(5, 5, 3), (6, 5, 3), (7, 5, 3), (3, 3, 1), (4, 3, 1), (0, 0, 0), (1, 1, 0), (8, 8, 0), (None, None, 0)} <= got
