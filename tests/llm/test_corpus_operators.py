@@ -327,6 +327,27 @@ def test_packing_is_the_same_with_little_memory(docs):
     assert little.equals(enough)
 
 
+def test_packing_asks_the_tokenizer_once_for_a_word_in_steady_use():
+    asked = []
+
+    class Encoder(packing._Encoder):
+        def _word(self, word):
+            asked.append(word)
+            return super()._word(word)
+
+    encode = Encoder(TOKENIZER, remember=20)
+    fresh = ["".join(chr(97 + int(d)) for d in str(n)) for n in range(1000, 1200)]
+    for word in fresh:
+        encode(f"steady {word}, Steady")
+    assert asked.count("steady") == 1
+
+
+def test_packing_encodes_text_by_words_as_the_tokenizer_does():
+    encode = packing._Encoder(TOKENIZER, remember=100)
+    texts = ["we'll 'tis qu'rest ''s?!", "a1b22_c__ x\u00d7y\u00f7 \u00c9t\u00c9,\u0178", "(('re-do)) 'v've\n\t'LL 3.14", "", " ", "\u4e2d\u6587 <|endoftext|>"]
+    assert [encode(t) for t in texts] == [encode._whole(t) for t in texts]
+
+
 def test_packing_follows_the_mix_over_files_of_unequal_size(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "tokenizer_path", lambda: TOKENIZER)
     source = F.when(F.col("id") < 1200, "a").when(F.col("id") < 1500, "b").otherwise("c")
