streaming_speeding_windows: check the form of an upload line with one pattern

Symptom: Reading upload lines took most of the CPU time of the speeding windows, about 130 microseconds a line.
Evidence: The filter on the kind of a line held the whole parse, with 43 splits of the line and a regular expression before each; the two stages that parse 83446 lines took 11 s and 9 s.
Fix: One pattern checks the form of all fields, and only values that may be out of range are parsed to decide the kind. Kinds and values stay the same, also for short, empty and null lines.
Effect: at 1 GB of input CPU 1040 -> 535 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4496 -> 1059 s, shuffle 4.04 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 76 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1063 -> 541 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -22,48 +22,61 @@ from pyspark.sql import functions as F
 from telesure.schemas import TELEMETRY, TELEMETRY_COLUMNS
 from telesure.session import checkpoint_root
 
-N_FIELDS = len(TELEMETRY_COLUMNS)
 HEADER_FIRST_FIELD = "EventID"
 REQUIRED = ("EventID", "JourneyID", "AutoID", "timastamp")
 
 # Accepted text forms of a field, by column type.
-INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
-DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
-TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-
-_PATTERN = {"bigint": INTEGER_TEXT, "int": INTEGER_TEXT, "double": DECIMAL_TEXT, "timestamp_ntz": TIMESTAMP_TEXT}
-
-
-def _typed(text: Column, type_name: str) -> tuple[Column, Column]:
-    """(value, ok): the parsed value and whether the text is empty or parses."""
-    empty = text == F.lit("")
-    if type_name == "string":
-        return F.when(~empty, text), F.lit(True)
-    value = F.when(text.rlike(_PATTERN[type_name]), text.try_cast(type_name))
-    ok = empty | value.isNotNull()
-    return F.when(~empty, value), ok
+INTEGER_TEXT = r"[+-]?[0-9]+"
+DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+TIMESTAMP_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+STRING_TEXT = r"[^\t ][^\t]*+"
+
+_PATTERN = {
+    "bigint": INTEGER_TEXT,
+    "int": INTEGER_TEXT,
+    "double": DECIMAL_TEXT,
+    "timestamp_ntz": TIMESTAMP_TEXT,
+    "string": STRING_TEXT,
+}
+# Types with texts of the accepted form that are no value, such as the 30th of February.
+_BOUNDED = ("bigint", "int", "timestamp_ntz")
+
+
+def _line_pattern() -> str:
+    """Pattern of a line whose fields all have an accepted form, spaces around them ignored."""
+    fields = [
+        rf" *+(?:{_PATTERN[f.dataType.simpleString()]} *+)" + ("" if f.name in REQUIRED else "?") for f in TELEMETRY.fields
+    ]
+    return r"\A" + r"\t".join(fields) + r"\r?\z"
 
 
 def classify(lines: DataFrame) -> DataFrame:
     """Adds ``kind`` (header, blank, valid, invalid) and the 11 typed telemetry
-    columns (null unless the line is valid) to each upload line."""
-    raw = F.regexp_replace(F.col("line"), r"\r\z", "")
-    fields = F.split(raw, "\t", -1)
-    parsed, oks = [], []
+    columns (null unless the line is valid) to each upload line.
+
+    A filter on ``kind`` evaluates its whole expression for each line, every
+    mention of a field anew.  So one pattern checks the form of all fields, and
+    only values that may be out of range are parsed to decide the kind.
+    """
+    line = F.col("line")
+    fields = F.split(line, "\t", -1)
+    valid = line.rlike(_line_pattern())
+    parsed = []
     for i, field in enumerate(TELEMETRY.fields):
-        text = F.trim(fields.getItem(i))
-        value, ok = _typed(text, field.dataType.simpleString())
+        text, type_name = F.get(fields, F.lit(i)), field.dataType.simpleString()
+        if type_name == "string":
+            value = F.when(F.trim(text) != F.lit(""), F.trim(text))
+        else:
+            # Casts ignore spaces and a carriage return around the value; an empty text gives null.
+            value = text.try_cast(type_name)
+        if type_name in _BOUNDED:
+            valid = valid & (value.isNotNull() | (F.trim(text) == F.lit("")))
         parsed.append((field.name, value))
-        if field.name in REQUIRED:
-            ok = ok & value.isNotNull()
-        oks.append(ok)
-    valid = F.size(fields) == N_FIELDS
-    for ok in oks:
-        valid = valid & F.coalesce(ok, F.lit(False))
+    raw = F.regexp_replace(line, r"\r\z", "")
     kind = (
-        F.when(fields.getItem(0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
+        F.when(valid, F.lit("valid"))
+        .when(F.split(raw, "\t", -1).getItem(0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
         .when(raw.rlike(r"^\s*$"), F.lit("blank"))
-        .when(valid, F.lit("valid"))
         .otherwise(F.lit("invalid"))
     )
     staged = lines.select("*", kind.alias("kind"), *[v.alias(f"_v_{n}") for n, v in parsed])

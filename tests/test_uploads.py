@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from telesure.schemas import TELEMETRY_COLUMNS, TELEMETRY_LINES
+from telesure.session import load
 from telesure.sources import uploads
 
 HEADER = "\t".join(TELEMETRY_COLUMNS)
@@ -29,6 +30,26 @@ LINES = [
     (15, "16\tJ-1\t42\t-\t55\t50\t4\t0\t1\t2\t2026-03-01 10:00:00", "invalid"),
 ]
 
+# Made up for the test: lines at the edges of what a field accepts.
+EDGES = [
+    (GOOD + " \r", "valid"),
+    (GOOD + "\r ", "invalid"),
+    (GOOD + "\r\r", "invalid"),
+    (GOOD.replace("3000", "2147483647"), "valid"),
+    (GOOD.replace("3000", "2147483648"), "invalid"),
+    (GOOD.replace("3000", "\x013000"), "invalid"),
+    (GOOD.replace("3000", "  "), "valid"),
+    (GOOD.replace("J-1", "J\n1"), "valid"),
+    (GOOD.replace("J-1", "  "), "invalid"),
+    (GOOD.replace("10:00:00", "25:00:00"), "invalid"),
+    (GOOD.replace("2.5", "."), "invalid"),
+    (GOOD.replace("2.5", "1e5"), "invalid"),
+    ("9999999999999999999" + GOOD, "invalid"),
+    ("EventID\r", "header"),
+    (" EventID", "invalid"),
+    (None, "invalid"),
+]
+
 
 def test_classify_kinds_and_values(spark):
     t = dt.datetime(2026, 3, 2)
@@ -45,6 +66,22 @@ def test_classify_kinds_and_values(spark):
     assert (counts["n_valid"], counts["n_skipped"], counts["n_quarantined"]) == (4, 3, 8)
 
 
+def test_classify_edges(spark):
+    df = spark.createDataFrame([("up-1.tsv", n, None, line) for n, (line, _) in enumerate(EDGES)], TELEMETRY_LINES)
+    classified = uploads.classify(df)
+    assert [(EDGES[r["line_no"]][0], r["kind"]) for r in classified.orderBy("line_no").collect()] == EDGES
+    for part, kind in ((uploads.valid_lines(classified), "valid"), (uploads.quarantine(classified), "invalid")):
+        assert {r["line_no"] for r in part.collect()} == {n for n, (_, k) in enumerate(EDGES) if k == kind}
+
+
+def test_filters_on_the_kind_split_a_line_few_times(spark, small_dir):
+    classified = uploads.classify(load(spark, small_dir, "telemetry_lines"))
+    for part in (uploads.valid_lines(classified), uploads.quarantine(classified)):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        (condition,) = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter ")]
+        assert condition.count("split(") <= 2 * len(TELEMETRY_COLUMNS)
+
+
 def test_earliest_line_wins(spark):
     rows = [
         ("b.tsv", 2, dt.datetime(2026, 3, 2), GOOD.replace("J-1", "late")),
